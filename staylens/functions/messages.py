@@ -37,6 +37,15 @@ def number_literal(text: Column, field: str) -> Column:
     return F.when(found != F.lit(""), found)
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete, valid JSON object.
+
+    ``from_json`` alone is not enough: with partial results enabled it returns
+    the members read before a truncation point.
+    """
+    return F.try_parse_json(text).isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
+
+
 def decode_object(text: Column, text_fields: list[str], number_fields: list[str] = ()) -> tuple[Column, dict]:
     """Decode a JSON object into columns.
 
@@ -45,7 +54,7 @@ def decode_object(text: Column, text_fields: list[str], number_fields: list[str]
     scalar's literal text; number fields give a DOUBLE only for JSON numbers.
     """
     all_fields = list(text_fields) + [f for f in number_fields if f not in text_fields]
-    parsed = F.from_json(text, text_schema(all_fields))
+    parsed = F.when(is_json_object(text), F.from_json(text, text_schema(all_fields)))
     cols = {}
     for f in text_fields:
         lit_num = number_literal(text, f)

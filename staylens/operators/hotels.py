@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.geohash import geohash
+from staylens.functions.messages import is_json_object, payload_text
 from staylens.schemas import HOTEL_DETAIL_COLUMNS
 from staylens.sources.messages import INTEGER_ID_PATTERN, decode_hotel_messages, hotels_by_id
 
@@ -84,9 +85,7 @@ def orphan_bookings(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
 def hotel_message_quarantine(topic: DataFrame) -> DataFrame:
     """Hotel messages that cannot match a booking, with the first reason that applies."""
     decoded = decode_hotel_messages(topic, keep=("partition", "offset", "timestamp", "value"))
-    parsed_ok = F.col("hotel_id").isNotNull() | F.from_json(
-        F.when(F.is_valid_utf8("value"), F.col("value").cast("string")), "Id string"
-    ).isNotNull()
+    parsed_ok = F.coalesce(is_json_object(payload_text("value")), F.lit(False))
     reason = (
         F.when(~parsed_ok, "malformed")
         .when(F.col("hotel_id").isNull(), "no_id")
@@ -97,7 +96,5 @@ def hotel_message_quarantine(topic: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
         reason.alias("reason"),
-        F.when(F.is_valid_utf8("value"), F.col("value").cast("string"))
-        .otherwise(F.col("value").cast("string"))
-        .alias("payload"),
+        F.col("value").cast("string").alias("payload"),
     ).where(F.col("reason").isNotNull())
