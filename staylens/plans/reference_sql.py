@@ -63,10 +63,18 @@ _REPAIRED = f"""repaired AS (
          CASE WHEN check_out < check_in THEN TRUE END AS dates_swapped
   FROM parsed)"""
 
+# Rows tied on check-in and booking id are ordered by their remaining columns.
+_TIE_BREAK = ", ".join(
+    f"{c} NULLS FIRST"
+    for c in (_BOOKING_COLS + ", check_out, " + _BOOKING_TAIL + ", dates_swapped").split(", ")
+    if c not in ("booking_id", "hotel_id")
+)
+
 _IDLE = f"""idle AS (
   SELECT *, CAST(check_in - prev_check_in AS INTEGER) AS idle_days
   FROM (SELECT *, lag(check_in) OVER (PARTITION BY hotel_id
-                                      ORDER BY check_in NULLS FIRST, booking_id NULLS FIRST, date_time) AS prev_check_in
+                                      ORDER BY check_in NULLS FIRST, booking_id NULLS FIRST, {_TIE_BREAK})
+                    AS prev_check_in
         FROM repaired))"""
 
 _INVALID = """invalid AS (
@@ -106,7 +114,8 @@ _DAILY = """daily AS (
   FROM readings GROUP BY geohash, weather_date)"""
 
 _CELLS = """cells AS (
-  SELECT geohash, count(temp_c) AS days, avg(temp_c) AS temp_c, avg(temp_f) AS temp_f
+  SELECT geohash, count(temp_c) AS days, avg(temp_c) AS temp_c, avg(temp_f) AS temp_f,
+         sum(temp_c) AS sum_c, sum(temp_f) AS sum_f, count(temp_f) AS days_f
   FROM daily WHERE geohash IS NOT NULL GROUP BY geohash)"""
 
 _REGISTRY = """registry AS (
@@ -124,7 +133,11 @@ _WARM = """stays AS (
   SELECT e.*, CAST(e.check_out - e.check_in AS INTEGER) AS nights FROM enriched e
   WHERE e.booking_id IS NOT NULL AND e.check_out - e.check_in >= 1),
 temps AS (
-  SELECT s.booking_id, min(s.nights) AS nights, avg(c.temp_c) AS temp_c, avg(c.temp_f) AS temp_f
+  SELECT s.booking_id, min(s.nights) AS nights,
+         CASE WHEN count(DISTINCT s.geohash) = 1 AND count(s.geohash) = count(*) THEN min(c.temp_c)
+              ELSE sum(s.nights * c.sum_c) / sum(s.nights * c.days) END AS temp_c,
+         CASE WHEN count(DISTINCT s.geohash) = 1 AND count(s.geohash) = count(*) THEN min(c.temp_f)
+              ELSE sum(s.nights * c.sum_f) / sum(s.nights * c.days_f) END AS temp_f
   FROM stays s LEFT JOIN cells c ON s.geohash = c.geohash GROUP BY s.booking_id),
 warm AS (SELECT * FROM temps WHERE round(temp_c, 6) > 0),
 attached AS (
@@ -292,7 +305,7 @@ ASSIGN_GEOHASH = READ_WEATHER_MERGED
 
 DAILY_CELL_WEATHER = _with(*_WEATHER_STACK[:2]) + "SELECT * FROM daily"
 
-CELL_MEAN_TEMPERATURE = _with(*_WEATHER_STACK) + "SELECT * FROM cells"
+CELL_MEAN_TEMPERATURE = _with(*_WEATHER_STACK) + "SELECT geohash, days, temp_c, temp_f FROM cells"
 
 ENRICH_WITH_HOTELS = _with(*_ENRICH_STACK) + "SELECT * FROM enriched"
 

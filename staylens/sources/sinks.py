@@ -19,10 +19,15 @@ REPORT_CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
 }
 
+# NULL is written as an unquoted empty field and empty text as a quoted one
+# (""). On reading, the reader's NULL marker is set to a NUL character, which
+# an unquoted empty field maps to, so only unquoted empties become NULL and a
+# quoted empty reads back as empty text.
+_WRITE_ONLY = {"nullValue": "", "emptyValue": '""'}
+_READ_ONLY = {"nullValue": "\u0000", "emptyValue": ""}
+
 
 def write_by_year(df: DataFrame, path: str, year_col: str = "year") -> None:
     """Overwrite ``path`` with Parquet partitioned by ``year_col``, one folder per value.
@@ -51,7 +56,7 @@ def read_by_year(spark: SparkSession, path: str, schema: StructType, year_col: s
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headerless CSV in the frame's column order."""
     writer = df.write.mode("overwrite")
-    for k, v in REPORT_CSV_OPTIONS.items():
+    for k, v in {**REPORT_CSV_OPTIONS, **_WRITE_ONLY}.items():
         writer = writer.option(k, v)
     writer.csv(path)
 
@@ -59,7 +64,7 @@ def write_report_csv(df: DataFrame, path: str) -> None:
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report written by :func:`write_report_csv` with its column types."""
     reader = spark.read.schema(schema)
-    for k, v in REPORT_CSV_OPTIONS.items():
+    for k, v in {**REPORT_CSV_OPTIONS, **_READ_ONLY}.items():
         reader = reader.option(k, v)
     return reader.csv(path)
 

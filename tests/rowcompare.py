@@ -66,8 +66,11 @@ def rows_of(values) -> list[tuple]:
 
 def diff_rows(got: list[tuple], expected: list[tuple]) -> str | None:
     """None when two sorted row lists agree (doubles to a relative 1e-9), else a description."""
-    if len(got) == len(expected) and all(_close(a, b) for a, b in zip(got, expected)):
-        return None
+    if len(got) == len(expected):
+        bad = [(a, b) for a, b in zip(got, expected) if not _close(a, b)]
+        if not bad:
+            return None
+        return f"{len(bad)} of {len(got)} rows differ, e.g. got {bad[0][0]} expected {bad[0][1]}"
     g, e = Counter(got), Counter(expected)
     missing, extra = e - g, g - e
     return (
