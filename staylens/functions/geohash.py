@@ -49,51 +49,86 @@ def valid_point(lat: Column | str, lng: Column | str) -> Column:
 
 
 def grid_x(lng: Column | str, precision: int = 4) -> Column:
+    """Longitude grid index; clamped to the last cell should rounding reach the upper edge."""
     lng_bits, _ = grid_bits(precision)
-    return F.floor((_col(lng) + F.lit(180.0)) / F.lit(360.0) * F.lit(float(1 << lng_bits)))
+    x = F.floor((_col(lng) + F.lit(180.0)) / F.lit(360.0) * F.lit(float(1 << lng_bits)))
+    return F.least(x, F.lit((1 << lng_bits) - 1))
 
 
 def grid_y(lat: Column | str, precision: int = 4) -> Column:
+    """Latitude grid index; clamped to the last cell should rounding reach the upper edge."""
     _, lat_bits = grid_bits(precision)
-    return F.floor((_col(lat) + F.lit(90.0)) / F.lit(180.0) * F.lit(float(1 << lat_bits)))
+    y = F.floor((_col(lat) + F.lit(90.0)) / F.lit(180.0) * F.lit(float(1 << lat_bits)))
+    return F.least(y, F.lit((1 << lat_bits) - 1))
+
+
+def _lookup(table: Column, index: Column) -> Column:
+    """Element ``index`` (0-based) of a literal array; NULL for a NULL index.
+
+    The explicit NULL test matters: ``element_at`` on a literal array has
+    been seen to return the last element for a NULL index computed by a
+    conditional expression.
+    """
+    return F.when(index.isNotNull(), F.element_at(table, index + 1))
+
+
+def _spread(v: int) -> int:
+    """Bits of ``v`` moved to the even positions (bit i to bit 2i)."""
+    out, i = 0, 0
+    while v >> i:
+        out |= ((v >> i) & 1) << (2 * i)
+        i += 1
+    return out
+
+
+def _spread_table(bits: int) -> list[int]:
+    return [_spread(i) for i in range(1 << bits)]
 
 
 def interleave(x: Column, y: Column, precision: int = 4) -> Column:
-    """Cell number: bits of x and y interleaved from the top, x first."""
+    """Cell number: bits of x and y interleaved from the top, x first.
+
+    Each coordinate's bits are spread to every other position by one lookup
+    in a table generated from the rule above, so the expression stays small
+    enough for whole-stage code generation.
+    """
     lng_bits, lat_bits = grid_bits(precision)
-    total = lng_bits + lat_bits
-    terms = []
-    # Bit positions counted from the top of the ``total``-bit code: even
-    # positions hold longitude bits, odd positions latitude bits.
-    for pos in range(total):
-        from_top = pos // 2
-        if pos % 2 == 0:
-            src, bit = x, lng_bits - 1 - from_top
-        else:
-            src, bit = y, lat_bits - 1 - from_top
-        shift = total - 1 - pos
-        terms.append(F.shiftleft(F.shiftright(src, bit).bitwiseAND(F.lit(1)), shift))
-    out = terms[0]
-    for t in terms[1:]:
-        out = out.bitwiseOR(t)
-    return out
+    table = F.lit(_spread_table(lng_bits))
+    sx = _lookup(table, x.cast("int")).cast("long")
+    sy = _lookup(table, y.cast("int")).cast("long")
+    if (lng_bits + lat_bits) % 2 == 0:
+        return F.shiftleft(sx, 1).bitwiseOR(sy)
+    return sx.bitwiseOR(F.shiftleft(sy, 1))
+
+
+def _pair_table() -> list[str]:
+    """Every 10-bit value spelled as two geohash characters."""
+    return [GEOHASH_ALPHABET[i >> 5] + GEOHASH_ALPHABET[i & 31] for i in range(1024)]
 
 
 def spell(code: Column, precision: int = 4) -> Column:
-    """Spell a cell number as ``precision`` geohash characters."""
-    chars = []
-    for i in range(precision):
-        shift = 5 * (precision - 1 - i)
-        digit = F.shiftright(code, shift).bitwiseAND(F.lit(31))
-        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (digit + 1).cast("int"), 1))
-    return F.concat(*chars)
+    """Spell a cell number as ``precision`` geohash characters, two characters per lookup."""
+    pairs = F.lit(_pair_table())
+    parts = []
+    remaining = precision
+    while remaining > 0:
+        take = 2 if remaining >= 2 else 1
+        shift = 5 * (remaining - take)
+        if take == 2:
+            parts.append(_lookup(pairs, F.shiftright(code, shift).bitwiseAND(F.lit(1023)).cast("int")))
+        else:
+            digit = F.shiftright(code, shift).bitwiseAND(F.lit(31))
+            parts.append(F.substring(F.lit(GEOHASH_ALPHABET), (digit + 1).cast("int"), 1))
+        remaining -= take
+    return F.concat(*parts)
 
 
 def geohash(lat: Column | str, lng: Column | str, precision: int = 4) -> Column:
     """Geohash text of (lat, lng); NULL for invalid or out-of-range points."""
-    x = grid_x(lng, precision).cast("long")
-    y = grid_y(lat, precision).cast("long")
-    return F.when(valid_point(lat, lng), spell(interleave(x, y, precision), precision))
+    ok = valid_point(lat, lng)
+    x = F.when(ok, grid_x(lng, precision)).cast("int")
+    y = F.when(ok, grid_y(lat, precision)).cast("int")
+    return spell(interleave(x, y, precision), precision)
 
 
 def is_geohash(c: Column | str, precision: int = 4) -> Column:

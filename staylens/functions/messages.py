@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # A JSON number token (RFC 8259 grammar).
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -46,19 +46,51 @@ def is_json_object(text: Column) -> Column:
     return F.try_parse_json(text).isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
 
 
-def decode_object(text: Column, text_fields: list[str], number_fields: list[str] = ()) -> tuple[Column, dict]:
-    """Decode a JSON object into columns.
+# A member whose value is an unquoted number: a closing quote, a colon, a digit.
+_HAS_NUMBER_MEMBER = r'"\s*:\s*-?[0-9]'
 
-    Returns the parsed struct (NULL for anything but a valid JSON object) and a
-    dict of field name -> column. Text fields give a JSON string's text or a
-    scalar's literal text; number fields give a DOUBLE only for JSON numbers.
+
+def decode_object(
+    df: DataFrame,
+    value: str,
+    text_fields: dict[str, str],
+    number_fields: dict[str, str] | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Decode the JSON object payload in column ``value`` into columns.
+
+    ``text_fields`` and ``number_fields`` map member names to output names.
+    Text members give a JSON string's text or a scalar's literal text; number
+    members give a DOUBLE only for JSON numbers. Anything but a valid UTF-8
+    JSON object gives NULL in every decoded column.
+
+    The payload text and its parsed form are each computed once, in their own
+    projection: the optimizer keeps a non-trivial expression that later steps
+    use several times in its own projection instead of copying it into each
+    use, so the JSON is parsed once per message. Literal number text is looked
+    up only in payloads that have an unquoted number at all.
     """
-    all_fields = list(text_fields) + [f for f in number_fields if f not in text_fields]
-    parsed = F.when(is_json_object(text), F.from_json(text, text_schema(all_fields)))
-    cols = {}
-    for f in text_fields:
-        lit_num = number_literal(text, f)
-        cols[f] = F.when(parsed.isNotNull(), F.coalesce(lit_num, parsed.getField(f)))
-    for f in number_fields:
-        cols[f] = F.when(parsed.isNotNull(), number_literal(text, f).try_cast("double"))
-    return parsed, cols
+    number_fields = number_fields or {}
+    schema = StructType(
+        [StructField(m, StringType()) for m in text_fields]
+        + [StructField(m, DoubleType()) for m in number_fields if m not in text_fields]
+    )
+    step1 = df.select(*keep, payload_text(value).alias("_text"))
+    text = F.col("_text")
+    step2 = step1.select(
+        *keep,
+        "_text",
+        F.when(is_json_object(text), F.from_json(text, schema)).alias("_parsed"),
+        text.rlike(_HAS_NUMBER_MEMBER).alias("_numbers"),
+    )
+    parsed = F.col("_parsed")
+    cols = []
+    for member, name in text_fields.items():
+        literal = F.when(F.col("_numbers"), number_literal(text, member))
+        cols.append(F.when(parsed.isNotNull(), F.coalesce(literal, parsed.getField(member))).alias(name))
+    for member, name in number_fields.items():
+        # A JSON string member reads as NULL, except the texts NaN and Infinity,
+        # which no JSON number can produce; those are NULL too.
+        d = parsed.getField(member)
+        cols.append(F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d).alias(name))
+    return step2.select(*keep, *cols)

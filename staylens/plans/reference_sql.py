@@ -23,8 +23,8 @@ def _date(text: str) -> str:
 
 def _geohash(lat: str, lng: str) -> str:
     """Precision-4 geohash of (lat, lng) by the grid-index formula."""
-    x = f"CAST(floor(({lng} + 180.0) / 360.0 * 1024.0) AS BIGINT)"
-    y = f"CAST(floor(({lat} + 90.0) / 180.0 * 1024.0) AS BIGINT)"
+    x = f"least(CAST(floor(({lng} + 180.0) / 360.0 * 1024.0) AS BIGINT), 1023)"
+    y = f"least(CAST(floor(({lat} + 90.0) / 180.0 * 1024.0) AS BIGINT), 1023)"
     bits = []
     for i in range(10):
         bits.append(f"(((({x}) >> {i}) & 1) << {2 * i + 1})")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.messages import decode_object, payload_text
+from staylens.functions.messages import decode_object
 from staylens.schemas import (
     HOTEL_FIELDS,
     WEATHER_MESSAGE_COLUMNS,
@@ -17,13 +17,6 @@ from staylens.schemas import (
 INTEGER_ID_PATTERN = r"^-?[0-9]+\z"
 
 
-def hotel_columns(value: Column | str = "value") -> dict:
-    """Decoded hotel members as columns named by the library, all text."""
-    text = payload_text(value)
-    _, cols = decode_object(text, list(HOTEL_FIELDS))
-    return {HOTEL_FIELDS[k]: c for k, c in cols.items()}
-
-
 def decode_hotel_messages(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per message with the eight hotel members as text.
 
@@ -32,8 +25,7 @@ def decode_hotel_messages(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     UTF-8 JSON object gives eight NULLs. ``keep`` names topic columns to carry
     in front (such as partition and offset).
     """
-    cols = hotel_columns("value")
-    return topic.select(*keep, *[c.alias(n) for n, c in cols.items()])
+    return decode_object(topic, "value", HOTEL_FIELDS, keep=keep)
 
 
 def integer_id(c: Column | str) -> Column:
@@ -43,9 +35,16 @@ def integer_id(c: Column | str) -> Column:
 
 
 def hotels_by_id(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded hotel messages whose Id is an integer, with ``hotel_id`` as BIGINT."""
+    """Decoded hotel messages whose Id is an integer, with ``hotel_id`` as BIGINT.
+
+    The id test and the projection happen in one step (a zero- or one-row
+    ``inline``): a separate filter would be pushed below the decoding and
+    parse every payload a second time.
+    """
     decoded = decode_hotel_messages(topic, keep)
-    return decoded.withColumn("hotel_id", integer_id("hotel_id")).where(F.col("hotel_id").isNotNull())
+    cols = [F.col(c) for c in decoded.columns if c != "hotel_id"]
+    row = F.struct(integer_id("hotel_id").alias("hotel_id"), *cols)
+    return decoded.select(F.inline(F.filter(F.array(row), lambda r: r.getField("hotel_id").isNotNull())))
 
 
 def decode_weather_messages(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -55,7 +54,5 @@ def decode_weather_messages(topic: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     number sent as a JSON string, a missing member or null gives NULL while the
     other members stay). A payload that is not a valid JSON object gives NULLs.
     """
-    text = payload_text("value")
-    _, cols = decode_object(text, list(WEATHER_TEXT_FIELDS), list(WEATHER_NUMBER_FIELDS))
-    named = {WEATHER_TEXT_FIELDS.get(k, WEATHER_NUMBER_FIELDS.get(k)): c for k, c in cols.items()}
-    return topic.select(*keep, *[named[n].alias(n) for n in WEATHER_MESSAGE_COLUMNS])
+    decoded = decode_object(topic, "value", WEATHER_TEXT_FIELDS, WEATHER_NUMBER_FIELDS, keep=keep)
+    return decoded.select(*keep, *WEATHER_MESSAGE_COLUMNS)
