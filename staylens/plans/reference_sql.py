@@ -492,3 +492,47 @@ READ_WEATHER_TOPIC = "SELECT key, value, topic, partition, \"offset\", timestamp
 
 WRITE_BY_YEAR = _with(_RENAMED, _PARSED, _REPAIRED) + """
 SELECT *, coalesce(CAST(year(check_in) AS VARCHAR), 'Unknown') AS year FROM repaired"""
+
+_WEATHER_DECODED = """wmsg AS (
+  SELECT value, timestamp, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                                THEN decode(value) END AS j
+  FROM weather_topic),
+wdec AS (
+  SELECT value, timestamp, json_extract_string(j, '$.geohash') AS geohash,
+         CASE WHEN json_type(json_extract(j, '$.lng')) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(j, '$.lng') AS DOUBLE) END AS lng,
+         CASE WHEN json_type(json_extract(j, '$.lat')) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(j, '$.lat') AS DOUBLE) END AS lat,
+         CASE WHEN json_type(json_extract(j, '$.avg_tmpr_f')) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(j, '$.avg_tmpr_f') AS DOUBLE) END AS temp_f,
+         CASE WHEN json_type(json_extract(j, '$.avg_tmpr_c')) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(j, '$.avg_tmpr_c') AS DOUBLE) END AS temp_c,
+         json_extract_string(j, '$.wthr_date') AS weather_date, json_extract_string(j, '$.year') AS year,
+         json_extract_string(j, '$.month') AS month, json_extract_string(j, '$.day') AS day
+  FROM wmsg)"""
+
+DECODE_WEATHER_MESSAGES = _with(_WEATHER_DECODED) + """
+SELECT geohash, lng, lat, temp_f, temp_c, weather_date, year, month, day FROM wdec"""
+
+HOTEL_TOPIC_STREAM_DECODE = _with(_MSGS, _DECODED) + "SELECT * FROM decoded"
+
+WEATHER_TOPIC_DAILY_CELLS = _with(_WEATHER_DECODED) + """
+SELECT geohash, weather_date, count(temp_c) AS readings, avg(temp_c) AS temp_c, avg(temp_f) AS temp_f
+FROM (SELECT DISTINCT value, geohash, weather_date, temp_c, temp_f FROM wdec)
+WHERE geohash IS NOT NULL AND weather_date IS NOT NULL
+GROUP BY geohash, weather_date"""
+
+DAILY_SEARCH_COUNTS_STREAM = """
+SELECT hotel_id, CAST(ts AS DATE) AS search_date, count(*) AS searches,
+       count(*) FILTER (WHERE srch_children_cnt > 0) AS children_searches
+FROM (SELECT DISTINCT *, try_strptime(date_time, '%Y-%m-%d %H:%M:%S') AS ts FROM bookings)
+WHERE ts IS NOT NULL AND hotel_id IS NOT NULL
+GROUP BY ALL"""
+
+BOOKING_DEDUP_STREAM = _with(_RENAMED.replace("FROM bookings)", "FROM (SELECT *, row_number() OVER () AS _pos FROM bookings))").replace("hotel_id\n", "hotel_id, _pos\n")) + """
+SELECT * EXCLUDE (_pos) FROM renamed
+WHERE booking_id IS NULL OR _pos = (SELECT min(r2._pos) FROM renamed r2 WHERE r2.booking_id = renamed.booking_id)"""
+
+INVALID_HOTELS_STREAM = FIND_INVALID_HOTELS
+BOOKING_CLEANUP_INCREMENTAL = BOOKING_CLEANUP
+STAY_STATISTICS_INCREMENTAL = STAY_STATISTICS

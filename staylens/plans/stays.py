@@ -59,10 +59,7 @@ def warm_stay_counts(bookings: DataFrame, hotels: DataFrame, readings: DataFrame
             S.stay_type("nights").alias("stay_type"),
             S.with_children("children").alias("with_children"),
         ).agg(F.count(F.lit(1)).alias("rows"))
-        warm_cells = F.broadcast(cell_mean_temperature(daily).where(is_warm("temp_c")).select("geohash"))
-        return pre.join(hotel_cells, "hotel_id", "inner").join(warm_cells, "geohash", "inner").select(
-            "hotel_name", "stay_type", "with_children", "rows"
-        )
+        return warm_counts_from_hotel_counts(pre, hotels, readings)
     pre = stays.groupBy(
         "hotel_id", "check_in", "check_out", S.with_children("children").alias("with_children")
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -78,6 +75,21 @@ def warm_stay_counts(bookings: DataFrame, hotels: DataFrame, readings: DataFrame
     )
 
 
+def warm_counts_from_hotel_counts(counts: DataFrame, hotels: DataFrame, readings: DataFrame) -> DataFrame:
+    """Attach names and keep warm cells for (hotel_id, stay_type, with_children, rows) counts."""
+    daily = daily_cell_weather(readings)
+    warm_cells = F.broadcast(cell_mean_temperature(daily).where(is_warm("temp_c")).select("geohash"))
+    hotel_cells = hotels.select("hotel_id", "hotel_name", "geohash")
+    return counts.join(hotel_cells, "hotel_id", "inner").join(warm_cells, "geohash", "inner").select(
+        "hotel_name", "stay_type", "with_children", "rows"
+    )
+
+
+def report_from_counts(counts: DataFrame, hotels: DataFrame, readings: DataFrame) -> DataFrame:
+    """The stay report (cell temperatures) from per-hotel stay-class counts."""
+    return stay_report_columns(stay_type_summary(warm_counts_from_hotel_counts(counts, hotels, readings), weight="rows"))
+
+
 def stay_summary(bookings: DataFrame, hotels: DataFrame, readings: DataFrame, match: str = "cell") -> DataFrame:
     """Per hotel name: stay counts by class, children flag and most popular class(es)."""
     return stay_type_summary(warm_stay_counts(bookings, hotels, readings, match), weight="rows")
