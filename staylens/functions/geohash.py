@@ -63,13 +63,15 @@ def grid_y(lat: Column | str, precision: int = 4) -> Column:
 
 
 def _lookup(table: Column, index: Column) -> Column:
-    """Element ``index`` (0-based) of a literal array; NULL for a NULL index.
+    """Element ``index`` (0-based) of a literal array; NULL for a NULL or out-of-range index.
 
-    The explicit NULL test matters: ``element_at`` on a literal array has
-    been seen to return the last element for a NULL index computed by a
-    conditional expression.
+    The lookup must be safe for every row: the optimizer may evaluate it in a
+    filter before the conditions that exclude out-of-grid cells. The explicit
+    NULL test matters too: ``element_at`` on a literal array has been seen to
+    return the last element for a NULL index computed by a conditional
+    expression.
     """
-    return F.when(index.isNotNull(), F.element_at(table, index + 1))
+    return F.when(index.isNotNull(), F.try_element_at(table, index + 1))
 
 
 def _spread(v: int) -> int:

@@ -103,3 +103,53 @@ def nearest_ring_fill(registry: DataFrame, daily: DataFrame, max_ring: int = MAX
         F.col("n.cells").cast("long").alias("cells"),
         F.col("n.temp_c").alias("temp_c"),
     )
+
+
+# The eight grid steps to a cell's neighbours.
+NEIGHBOUR_STEPS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
+
+
+def fill_daily_gaps(daily: DataFrame, precision: int = 4) -> DataFrame:
+    """Daily cell temperatures with missing days filled from neighbours, then season.
+
+    Every cell with weather gets one row per day from its first to its last
+    reading date. A day without its own daily mean takes the mean of the
+    neighbouring cells' daily means on that date (the eight adjacent cells, no
+    wrapping); failing that, the cell's own mean for that calendar month.
+    ``source`` says which applied: ``observed``, ``neighbours`` or ``season``.
+    """
+    lng_bits, lat_bits = grid_bits(precision)
+    obs = daily.where(F.col("geohash").isNotNull() & F.col("temp_c").isNotNull()).select(
+        "geohash", F.try_to_date("weather_date", "yyyy-MM-dd").alias("d"), "temp_c"
+    ).where(F.col("d").isNotNull())
+    span = obs.groupBy("geohash").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+    calendar = span.select("geohash", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("d"))
+    x, y = cell_xy(cell_code("geohash", precision), precision)
+    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOUR_STEPS])
+    spread = (
+        obs.select("d", "temp_c", x.alias("x"), y.alias("y"), F.explode(steps).alias("s"))
+        .withColumn("nx", F.col("x") + F.col("s.dx"))
+        .withColumn("ny", F.col("y") + F.col("s.dy"))
+        .where((F.col("nx") >= 0) & (F.col("nx") < (1 << lng_bits)) & (F.col("ny") >= 0) & (F.col("ny") < (1 << lat_bits)))
+        .select(geohash_of_xy(F.col("nx"), F.col("ny"), precision).alias("geohash"), "d", "temp_c")
+    )
+    neighbours = spread.groupBy("geohash", "d").agg(F.avg("temp_c").alias("neighbour_c"))
+    season = obs.groupBy("geohash", F.month("d").alias("m")).agg(F.avg("temp_c").alias("season_c"))
+    own = obs.groupBy("geohash", "d").agg(F.avg("temp_c").alias("own_c"))
+    filled = (
+        calendar.join(own, ["geohash", "d"], "left")
+        .join(neighbours, ["geohash", "d"], "left")
+        .withColumn("m", F.month("d"))
+        .join(season, ["geohash", "m"], "left")
+    )
+    source = (
+        F.when(F.col("own_c").isNotNull(), "observed")
+        .when(F.col("neighbour_c").isNotNull(), "neighbours")
+        .when(F.col("season_c").isNotNull(), "season")
+    )
+    return filled.select(
+        "geohash",
+        F.date_format("d", "yyyy-MM-dd").alias("weather_date"),
+        F.coalesce("own_c", "neighbour_c", "season_c").alias("temp_c"),
+        source.alias("source"),
+    )

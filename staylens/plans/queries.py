@@ -375,3 +375,25 @@ def approx_top_hotels_by_nights(spark: SparkSession, folder: str) -> DataFrame:
 def approx_cell_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per cell: reading count and the 10th, 50th and 90th temperature percentiles."""
     return approx.cell_temperature_quantiles(T.readings(spark, folder))
+
+
+# --- learned and filled views ------------------------------------------------------
+
+
+def stay_length_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out bookings with their actual and predicted stay class."""
+    from staylens.ml.stays import predict_stay_length
+
+    return predict_stay_length(B.repaired_bookings(T.bookings(spark, folder)))
+
+
+def suspicious_hotel_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotels scored by how unusual their booking volume and gaps are."""
+    from staylens.ml.stays import score_hotels
+
+    return score_hotels(B.repaired_bookings(T.bookings(spark, folder)))
+
+
+def temperature_gap_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cell temperatures with missing days filled from neighbours and season."""
+    return spatial.fill_daily_gaps(daily_cell_weather(spark, folder))
