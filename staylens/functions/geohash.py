@@ -48,18 +48,24 @@ def valid_point(lat: Column | str, lng: Column | str) -> Column:
     )
 
 
+def _clamped_index(v: Column, bits: int) -> Column:
+    """A grid index forced into [0, 2**bits): rounding at the upper edge gives the last cell,
+    and invalid input (NULL, NaN) gives 0, which callers mask out."""
+    return F.coalesce(F.least(F.greatest(v, F.lit(0)), F.lit((1 << bits) - 1)), F.lit(0)).cast("int")
+
+
 def grid_x(lng: Column | str, precision: int = 4) -> Column:
-    """Longitude grid index; clamped to the last cell should rounding reach the upper edge."""
+    """Longitude grid index of a valid longitude."""
     lng_bits, _ = grid_bits(precision)
     x = F.floor((_col(lng) + F.lit(180.0)) / F.lit(360.0) * F.lit(float(1 << lng_bits)))
-    return F.least(x, F.lit((1 << lng_bits) - 1))
+    return _clamped_index(x, lng_bits)
 
 
 def grid_y(lat: Column | str, precision: int = 4) -> Column:
-    """Latitude grid index; clamped to the last cell should rounding reach the upper edge."""
+    """Latitude grid index of a valid latitude."""
     _, lat_bits = grid_bits(precision)
     y = F.floor((_col(lat) + F.lit(90.0)) / F.lit(180.0) * F.lit(float(1 << lat_bits)))
-    return F.least(y, F.lit((1 << lat_bits) - 1))
+    return _clamped_index(y, lat_bits)
 
 
 def _lookup(table: Column, index: Column) -> Column:
@@ -87,7 +93,7 @@ def _spread_table(bits: int) -> list[int]:
     return [_spread(i) for i in range(1 << bits)]
 
 
-def interleave(x: Column, y: Column, precision: int = 4) -> Column:
+def interleave(x: Column, y: Column, precision: int = 4, in_range: bool = False) -> Column:
     """Cell number: bits of x and y interleaved from the top, x first.
 
     Each coordinate's bits are spread to every other position by one lookup
@@ -96,8 +102,9 @@ def interleave(x: Column, y: Column, precision: int = 4) -> Column:
     """
     lng_bits, lat_bits = grid_bits(precision)
     table = F.lit(_spread_table(lng_bits))
-    sx = _lookup(table, x.cast("int")).cast("long")
-    sy = _lookup(table, y.cast("int")).cast("long")
+    look = (lambda t, i: F.element_at(t, i + 1)) if in_range else _lookup
+    sx = look(table, x.cast("int")).cast("long")
+    sy = look(table, y.cast("int")).cast("long")
     if (lng_bits + lat_bits) % 2 == 0:
         return F.shiftleft(sx, 1).bitwiseOR(sy)
     return sx.bitwiseOR(F.shiftleft(sy, 1))
@@ -108,16 +115,17 @@ def _pair_table() -> list[str]:
     return [GEOHASH_ALPHABET[i >> 5] + GEOHASH_ALPHABET[i & 31] for i in range(1024)]
 
 
-def spell(code: Column, precision: int = 4) -> Column:
+def spell(code: Column, precision: int = 4, in_range: bool = False) -> Column:
     """Spell a cell number as ``precision`` geohash characters, two characters per lookup."""
     pairs = F.lit(_pair_table())
+    look = (lambda t, i: F.element_at(t, i + 1)) if in_range else _lookup
     parts = []
     remaining = precision
     while remaining > 0:
         take = 2 if remaining >= 2 else 1
         shift = 5 * (remaining - take)
         if take == 2:
-            parts.append(_lookup(pairs, F.shiftright(code, shift).bitwiseAND(F.lit(1023)).cast("int")))
+            parts.append(look(pairs, F.shiftright(code, shift).bitwiseAND(F.lit(1023)).cast("int")))
         else:
             digit = F.shiftright(code, shift).bitwiseAND(F.lit(31))
             parts.append(F.substring(F.lit(GEOHASH_ALPHABET), (digit + 1).cast("int"), 1))
@@ -126,11 +134,15 @@ def spell(code: Column, precision: int = 4) -> Column:
 
 
 def geohash(lat: Column | str, lng: Column | str, precision: int = 4) -> Column:
-    """Geohash text of (lat, lng); NULL for invalid or out-of-range points."""
-    ok = valid_point(lat, lng)
-    x = F.when(ok, grid_x(lng, precision)).cast("int")
-    y = F.when(ok, grid_y(lat, precision)).cast("int")
-    return spell(interleave(x, y, precision), precision)
+    """Geohash text of (lat, lng); NULL for invalid or out-of-range points.
+
+    Grid indices are always in range, so the table lookups need no guards
+    and the point test is applied once, around the result. This keeps the
+    expression small enough for whole-stage code generation even when a
+    pushed-down filter repeats it.
+    """
+    code = interleave(grid_x(lng, precision), grid_y(lat, precision), precision, in_range=True)
+    return F.when(valid_point(lat, lng), spell(code, precision, in_range=True))
 
 
 def is_geohash(c: Column | str, precision: int = 4) -> Column:

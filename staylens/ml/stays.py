@@ -75,7 +75,7 @@ def predict_stay_length(repaired: DataFrame) -> DataFrame:
     return scored.select(
         "booking_id",
         "stay_type",
-        F.when(F.col("prediction") < len(labels), F.element_at(names, F.col("prediction").cast("int") + 1)).alias(
+        F.try_element_at(names, F.col("prediction").cast("int") + 1).alias(
             "predicted_stay_type"
         ),
         F.array_max(vector_to_array("probability")).alias("probability"),
