@@ -58,14 +58,15 @@ def check_in_groups(repaired: DataFrame) -> DataFrame:
     return groups.withColumn("prev_date", F.lag("check_in").over(by_hotel))
 
 
-def idle_days(repaired: DataFrame) -> DataFrame:
+def idle_days(repaired: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Add ``prev_check_in`` and ``idle_days`` to every booking row.
 
     Rows keep their columns and multiplicity. Repeated rows are adjacent and
-    the later one gets 0.
+    the later one gets 0. ``groups`` may pass in :func:`check_in_groups` of
+    the same rows, so a plan that also needs them computes them once.
     """
     cols = repaired.columns
-    groups = check_in_groups(repaired).select(*_KEYS, "prev_date")
+    groups = (groups if groups is not None else check_in_groups(repaired)).select(*_KEYS, "prev_date")
     keyed = _with_group_keys(repaired).join(groups, _KEYS, "inner")
     tie_break = [F.col(c).asc_nulls_first() for c in cols if c not in ("booking_id", "hotel_id", "check_in")]
     in_group = Window.partitionBy(*_KEYS).orderBy(F.col("booking_id").asc_nulls_first(), *tie_break)
@@ -93,14 +94,16 @@ def group_gaps(groups: DataFrame) -> DataFrame:
     return to_prev.where(F.col("gap").isNotNull()).unionByName(same_day)
 
 
-def find_invalid_hotels(repaired: DataFrame, lower: int = IDLE_LOWER, upper: int = IDLE_UPPER) -> DataFrame:
+def find_invalid_hotels(
+    repaired: DataFrame, lower: int = IDLE_LOWER, upper: int = IDLE_UPPER, groups: DataFrame | None = None
+) -> DataFrame:
     """Hotels with at least one gap strictly inside the band, and their largest such gap.
 
     Works on the check-in groups only; the booking rows are read once and
     reduced by a partial aggregate before any shuffle. NULL hotel ids form one
     group of their own.
     """
-    gaps = group_gaps(check_in_groups(repaired))
+    gaps = group_gaps(groups if groups is not None else check_in_groups(repaired))
     band = gaps.where((F.col("gap") > lower) & (F.col("gap") < upper))
     return band.groupBy("_hotel_key", "_hotel_null").agg(
         F.first("hotel_id").alias("hotel_id"), F.max("gap").alias("max_idle_days")

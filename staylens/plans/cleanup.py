@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from staylens.functions.dates import year_label
 from staylens.operators.bookings import repaired_bookings
-from staylens.operators.gaps import IDLE_LOWER, IDLE_UPPER, exclude_invalid_hotels, find_invalid_hotels, idle_days
+from staylens.operators.gaps import (
+    IDLE_LOWER,
+    IDLE_UPPER,
+    check_in_groups,
+    exclude_invalid_hotels,
+    find_invalid_hotels,
+    idle_days,
+)
 from staylens.operators.hotels import enrich_with_hotels, invalid_hotel_report
 from staylens.sources.sinks import read_by_year, write_by_year
 
@@ -37,8 +44,9 @@ def clean_bookings(bookings: DataFrame, hotels: DataFrame, lower: int = IDLE_LOW
     ``hotels`` is decoded hotel messages with integer ids (``hotels_by_id``).
     """
     repaired = repaired_bookings(bookings)
-    invalid = find_invalid_hotels(repaired, lower, upper)
-    kept = exclude_invalid_hotels(idle_days(repaired), invalid)
+    groups = check_in_groups(repaired)
+    invalid = find_invalid_hotels(repaired, lower, upper, groups=groups)
+    kept = exclude_invalid_hotels(idle_days(repaired, groups=groups), invalid)
     enriched = enrich_with_hotels(kept, hotels)
     return enriched.withColumn("year", year_label("check_in", enriched.schema["check_in"].dataType))
 
