@@ -128,7 +128,7 @@ reg AS (
          m.latitude AS latitude, m.longitude AS longitude, m.geohash AS geohash, m.updated_at AS updated_at
   FROM registry)"""
 
-# Warm bookings with cell temperatures over all days (the reference's literal path).
+# Warm bookings with cell temperatures over all days, averaged per booking id.
 _WARM = """stays AS (
   SELECT e.*, CAST(e.check_out - e.check_in AS INTEGER) AS nights FROM enriched e
   WHERE e.booking_id IS NOT NULL AND e.check_out - e.check_in >= 1),

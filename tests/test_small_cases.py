@@ -1,4 +1,4 @@
-"""The original job's own test cases, compared without regard to row order."""
+"""Small cases pinning exclusion, report columns, date repair with gaps and year labels."""
 
 from __future__ import annotations
 
