@@ -82,6 +82,34 @@ def clean_counts_by_year(bookings: DataFrame, hotels: DataFrame, lower: int = ID
     return joined.groupBy("year").agg(F.sum("rows").cast("long").alias("count"))
 
 
+def cleanup_losses(bookings: DataFrame, hotels: DataFrame, lower: int = IDLE_LOWER, upper: int = IDLE_UPPER) -> DataFrame:
+    """Booking rows per check-in year label and cleanup outcome.
+
+    ``outcome`` is ``kept`` (the row reaches the clean table), ``invalid_hotel``
+    (its hotel has a suspicious gap), ``no_hotel`` (no hotel message with its
+    id, NULL id included) or ``invalid_and_no_hotel``. Each booking row counts
+    once, however many messages describe its hotel. Rows are reduced to
+    counts per (hotel, year) before the small invalid and known-hotel sets are
+    joined.
+    """
+    repaired = repaired_bookings(bookings)
+    year = year_label(F.col("check_in"), repaired.schema["check_in"].dataType)
+    counted = repaired.groupBy("hotel_id", year.alias("year")).agg(F.count(F.lit(1)).alias("rows"))
+    invalid = find_invalid_hotels(repaired, lower, upper).where(F.col("hotel_id").isNotNull()).select(
+        "hotel_id", F.lit(True).alias("_invalid")
+    )
+    known = hotels.select("hotel_id").distinct().withColumn("_known", F.lit(True))
+    flagged = counted.join(invalid, "hotel_id", "left").join(known, "hotel_id", "left")
+    bad, unknown = F.col("_invalid").isNotNull(), F.col("_known").isNull()
+    outcome = (
+        F.when(bad & unknown, "invalid_and_no_hotel")
+        .when(bad, "invalid_hotel")
+        .when(unknown, "no_hotel")
+        .otherwise("kept")
+    )
+    return flagged.groupBy("year", outcome.alias("outcome")).agg(F.sum("rows").cast("long").alias("bookings"))
+
+
 @dataclass
 class CleanupOutputs:
     """What a cleanup run delivers: the written clean table and its reports."""

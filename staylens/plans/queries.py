@@ -227,6 +227,11 @@ def bookings_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return cleanup.clean_counts_by_year(T.bookings(spark, folder), T.hotels(spark, folder))
 
 
+def cleanup_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking rows per year label and cleanup outcome (kept, invalid hotel, no hotel, both)."""
+    return cleanup.cleanup_losses(T.bookings(spark, folder), T.hotels(spark, folder))
+
+
 def city_stay_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Stay classes of clean bookings per country and city."""
     clean = booking_cleanup(spark, folder).select("country", "city", "check_in", "check_out")

@@ -536,3 +536,14 @@ WHERE booking_id IS NULL OR _pos = (SELECT min(r2._pos) FROM renamed r2 WHERE r2
 INVALID_HOTELS_STREAM = FIND_INVALID_HOTELS
 BOOKING_CLEANUP_INCREMENTAL = BOOKING_CLEANUP
 STAY_STATISTICS_INCREMENTAL = STAY_STATISTICS
+
+CLEANUP_LOSS_REPORT = _with(_RENAMED, _PARSED, _REPAIRED, _IDLE, _INVALID, _MSGS, _DECODED, _HOTELS) + """
+SELECT coalesce(CAST(year(check_in) AS VARCHAR), 'Unknown') AS year,
+       CASE WHEN bad AND unknown THEN 'invalid_and_no_hotel' WHEN bad THEN 'invalid_hotel'
+            WHEN unknown THEN 'no_hotel' ELSE 'kept' END AS outcome,
+       count(*) AS bookings
+FROM (SELECT r.check_in,
+             r.hotel_id IN (SELECT hotel_id FROM invalid WHERE hotel_id IS NOT NULL) AS bad,
+             NOT EXISTS (SELECT 1 FROM hotels h WHERE h.hotel_id = r.hotel_id) AS unknown
+      FROM repaired r)
+GROUP BY ALL"""
