@@ -131,17 +131,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def daily_search_counts(bookings_stream: DataFrame, lateness: str = SEARCH_LATENESS) -> DataFrame:
     """Update-mode counts of searches per hotel and search day.
 
-    Event time is ``date_time``; rows that do not parse or lack a hotel drop.
-    Exact repeated rows count once (de-duplicated within the watermark).
+    Event time is ``date_time``, read as wall-clock time in UTC so that days
+    do not depend on the session time zone; rows that do not parse or lack a
+    hotel drop. Exact repeated rows count once (de-duplicated within the
+    watermark).
     """
-    ev = bookings_stream.withColumn(
-        "event_time", F.try_to_timestamp("date_time", F.lit("yyyy-MM-dd HH:mm:ss"))
-    ).where(F.col("event_time").isNotNull() & F.col("hotel_id").isNotNull())
+    parsed = F.try_to_timestamp(F.concat(F.col("date_time"), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    ev = bookings_stream.withColumn("event_time", parsed).where(
+        F.col("event_time").isNotNull() & F.col("hotel_id").isNotNull()
+    )
     deduped = ev.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark()
     counts = deduped.groupBy("hotel_id", F.window("event_time", "1 day").alias("day")).agg(
         F.count(F.lit(1)).alias("searches"), F.count_if(F.col("children") > 0).alias("children_searches")
     )
-    return counts.select("hotel_id", F.to_date("day.start").alias("search_date"), "searches", "children_searches")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int"))
+    return counts.select("hotel_id", day.alias("search_date"), "searches", "children_searches")
 
 
 def start_daily_search_counts(bookings_stream: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:

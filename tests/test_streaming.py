@@ -135,3 +135,24 @@ def test_topic_streams(spark, small, tmp_path):
         _feed(spark, start, lambda: read_topic_stream(spark, dump_path=folder), arrivals, folder, f"{base}/out",
               f"{base}/ck")
         check(f"{base}/out")
+
+
+def test_search_days_ignore_session_time_zone(spark, small, tmp_path):
+    """Search days are wall-clock days of date_time whatever the session time zone."""
+    from staylens.plans import streams
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = streams.daily_search_counts_stream(spark, small)
+        rows = rows_of(got.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    b = T.bookings(spark, small).distinct()
+    ok = F.col("date_time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    expected = (
+        b.where(ok & F.col("hotel_id").isNotNull())
+        .groupBy("hotel_id", F.to_date(F.substring("date_time", 1, 10)).alias("search_date"))
+        .agg(F.count(F.lit(1)).alias("searches"), F.count_if(F.col("children") > 0).alias("children_searches"))
+    )
+    assert diff_rows(rows, rows_of(expected.collect())) is None
