@@ -57,7 +57,7 @@ def stay_length_model() -> Pipeline:
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORY_FEATURES], outputCols=[f"{c}_oh" for c in CATEGORY_FEATURES])
     label = StringIndexer(inputCol="stay_type", outputCol="label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES) + [f"{c}_oh" for c in CATEGORY_FEATURES], outputCol="features")
-    lr = LogisticRegression(maxIter=50, regParam=0.01, family="multinomial")
+    lr = LogisticRegression(maxIter=20, regParam=0.01, family="multinomial")
     return Pipeline(stages=[*indexers, encoder, label, assembler, lr])
 
 

@@ -110,12 +110,6 @@ def find_invalid_hotels(
     ).select("hotel_id", "max_idle_days")
 
 
-def find_invalid_hotels_from_rows(with_gaps: DataFrame, lower: int = IDLE_LOWER, upper: int = IDLE_UPPER) -> DataFrame:
-    """The same result from rows that already carry ``idle_days``."""
-    band = filter_idle_band(with_gaps, lower, upper)
-    return band.groupBy("hotel_id").agg(F.max("idle_days").alias("max_idle_days"))
-
-
 def exclude_invalid_hotels(rows: DataFrame, invalid: DataFrame) -> DataFrame:
     """Drop every row of a flagged hotel; rows with a NULL hotel id always stay."""
     flagged = invalid.select("hotel_id").where(F.col("hotel_id").isNotNull())

@@ -95,11 +95,6 @@ def stay_report_columns(summary: DataFrame) -> DataFrame:
     return summary.select(*[F.col(src).alias(dst) for dst, src in REPORT_COLUMNS])
 
 
-def count_rows_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
-    """Row counts per key; NULL keys form their own groups."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def city_stay_type_mix(rows: DataFrame) -> DataFrame:
     """Stay classes per (country, city): count and share of the city's rows."""
     per = rows.groupBy("country", "city", "stay_type").agg(F.count(F.lit(1)).alias("count"))

@@ -33,17 +33,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     w.parquet(batch_path(path, batch_id))
 
 
-def read_batches(spark: SparkSession, path: str, schema=None, upto: int | None = None) -> DataFrame:
-    """All committed batches of a folder, with the batch id column (optionally up to ``upto``)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema.add(BATCH_COL, "long") if BATCH_COL not in schema.fieldNames() else schema)
-    df = reader.parquet(path)
-    if upto is not None:
-        df = df.where(F.col(BATCH_COL) <= upto)
-    return df
-
-
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """State of a changelog: each key's row from the latest batch that changed it."""
     values = [c for c in changes.columns if c not in keys and c != BATCH_COL]

@@ -8,7 +8,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators import weather as W
 from staylens.plans import queries as Q
 
 

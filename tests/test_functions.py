@@ -8,7 +8,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from staylens.functions.dates import parse_date_text
 from staylens.functions.geohash import GEOHASH_ALPHABET, cell_code, cell_xy, geohash, geohash_of_xy
