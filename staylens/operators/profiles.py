@@ -11,17 +11,20 @@ from staylens.functions import stays as S
 def duplicate_ids(bookings: DataFrame) -> DataFrame:
     """Non-NULL booking ids on two or more rows, their copy count and whether all copies are equal.
 
-    Copies are equal exactly when the smallest and largest whole row, as
-    structs, are equal (NULL fields compare equal). Both are partial
-    aggregates, so no group is ever collected.
+    Repeated ids are found first with a hash aggregate of ids alone; only
+    their rows are then compared. Copies are equal exactly when the smallest
+    and largest whole row, as structs, are equal (NULL fields compare equal).
+    Both steps are partial aggregates, so no group is ever collected.
     """
+    with_id = bookings.where(F.col("booking_id").isNotNull())
+    repeated = (
+        with_id.groupBy("booking_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    )
+    rows = with_id.join(repeated.select("booking_id"), "booking_id", "left_semi")
     row = F.struct(*[F.col(c) for c in bookings.columns])
-    return (
-        bookings.where(F.col("booking_id").isNotNull())
-        .groupBy("booking_id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .where(F.col("copies") >= 2)
-        .select("booking_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+    compared = rows.groupBy("booking_id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return repeated.join(compared, "booking_id", "inner").select(
+        "booking_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
     )
 
 
