@@ -24,13 +24,16 @@ JOB_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
+# Settings fixed when a session is first built by these jobs: no web UI.
+BUILD_CONF = {"spark.ui.enabled": "false"}
+
 
 def build_session(app_name: str = "staylens", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the job settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**JOB_CONF, **(conf or {})}.items():
+    for k, v in {**BUILD_CONF, **JOB_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     for k, v in JOB_CONF.items():
