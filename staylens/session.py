@@ -22,6 +22,11 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Streaming state (payload de-duplication, windowed counts) lives in RocksDB
+    # on local disk rather than on the JVM heap, so it can grow past memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # Settings fixed when a session is first built by these jobs: no web UI.
