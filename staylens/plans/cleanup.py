@@ -34,17 +34,26 @@ from staylens.operators.gaps import (
     idle_days,
 )
 from staylens.operators.hotels import enrich_with_hotels, invalid_hotel_report
+from staylens.session import checkpoint_dir
 from staylens.sources.sinks import read_by_year, write_by_year
 
 
-def clean_bookings(bookings: DataFrame, hotels: DataFrame, lower: int = IDLE_LOWER, upper: int = IDLE_UPPER) -> DataFrame:
+def clean_bookings(
+    bookings: DataFrame,
+    hotels: DataFrame,
+    lower: int = IDLE_LOWER,
+    upper: int = IDLE_UPPER,
+    groups: DataFrame | None = None,
+) -> DataFrame:
     """Clean bookings: repaired dates and gaps, invalid hotels removed, hotel details and year added.
 
     ``bookings`` carries the library's column names (see ``read_bookings``);
     ``hotels`` is decoded hotel messages with integer ids (``hotels_by_id``).
+    ``groups`` may pass in already materialised ``check_in_groups`` of the
+    repaired bookings.
     """
     repaired = repaired_bookings(bookings)
-    groups = check_in_groups(repaired)
+    groups = groups if groups is not None else check_in_groups(repaired)
     invalid = find_invalid_hotels(repaired, lower, upper, groups=groups)
     kept = exclude_invalid_hotels(idle_days(repaired, groups=groups), invalid)
     enriched = enrich_with_hotels(kept, hotels)
@@ -130,13 +139,17 @@ def run_booking_cleanup(
 ) -> CleanupOutputs:
     """Run the cleanup: write the clean table by year, then report from what was written.
 
-    The written table cuts the lineage: the reports read its few needed
-    columns back instead of recomputing gaps.
+    The (hotel, check-in date) groups, one row per hotel and day, are
+    checkpointed to the shared checkpoint folder once; gaps, the clean table
+    and the invalid-hotel report all read them. The written table cuts the
+    lineage for the counts, which read its few needed columns back.
     """
-    clean = clean_bookings(bookings, hotels, lower, upper)
+    checkpoint_dir(spark)
+    groups = check_in_groups(repaired_bookings(bookings)).checkpoint()
+    clean = clean_bookings(bookings, hotels, lower, upper, groups=groups)
     write_by_year(clean, output_path)
     written = read_by_year(spark, output_path, clean.schema)
-    invalid = find_invalid_hotels(repaired_bookings(bookings), lower, upper)
+    invalid = find_invalid_hotels(repaired_bookings(bookings), lower, upper, groups=groups)
     report = invalid_hotel_report(invalid, hotels)
     by_hotel = written.groupBy("hotel_name").agg(F.count(F.lit(1)).alias("count"))
     by_city = written.groupBy("city").agg(F.count(F.lit(1)).alias("count"))
