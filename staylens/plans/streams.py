@@ -30,8 +30,20 @@ def _topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, name: str, start, stream: DataFrame, *args) -> str:
+    """Run a job to the end on a new checkpoint and return its sink folder.
+
+    A new checkpoint fixes the number of state partitions from
+    ``spark.sql.shuffle.partitions``; it is set to the cluster's default
+    parallelism while the query starts, then restored.
+    """
     base = shared_folder(spark, name)
-    run_to_end(start(stream, *args, f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW))
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, 1)))
+    try:
+        run_to_end(start(stream, *args, f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW))
+    finally:
+        spark.conf.set(key, before)
     return f"{base}/out"
 
 
