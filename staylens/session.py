@@ -9,11 +9,10 @@ folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; a cluster's own values for other keys stay.
 JOB_CONF = {
@@ -61,17 +60,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="staylens-")
-        spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared checkpoint folder."""
-    base = checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/staylens/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique folder path under the shared checkpoint folder; Spark's writers create it."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/staylens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written to the shared folder and read back.
+
+    Cuts the lineage at a table that survives lost executors, so later steps
+    neither repeat the work nor see a different outcome of it.
+    """
+    path = shared_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
