@@ -32,6 +32,8 @@ CONTEXT_CHARS = 64
 MIN_INSTANCES = 3  # different tokens that a pattern must precede
 MIN_CONFIDENCE = 0.6  # share of a pattern's occurrences that must precede personal data
 ROUNDS = 3
+# So many patterns, each of at most CONTEXT_CHARS characters, are sent to all tasks; more are joined by a shuffle.
+BROADCAST_PATTERNS = 500_000
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _BLOCK = 500
@@ -119,7 +121,9 @@ def score_patterns(instances: DataFrame, texts: DataFrame) -> DataFrame:
         instances.where("pattern is not null").groupBy("pattern", "token").agg(F.count("*").alias("n"), F.max("is_seed").alias("is_seed")),
         "pattern-graph",
     )
-    frequent = edges.groupBy("pattern").count().where(F.col("count") >= MIN_INSTANCES).select("pattern")
+    frequent = saved_table(edges.groupBy("pattern").count().where(F.col("count") >= MIN_INSTANCES).select("pattern"), "patterns")
+    if frequent.count() <= BROADCAST_PATTERNS:
+        frequent = F.broadcast(frequent)
     words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
     totals = saved_table(words.join(frequent, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("total")), "pattern-totals")
     edges = edges.join(totals, "pattern")
