@@ -147,7 +147,7 @@ def candidate_links(sketches: DataFrame, runs: int) -> DataFrame:
         sizes = split.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         split = saved_table(split.join(sizes, "path"), "buckets")
         small = split.where(F.col("size") <= SMALL_BUCKET).join(sketches, "node")
-        bucket = small.groupBy("path").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
+        bucket = small.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("node", "sketch"))).alias("members"))
         found.append(saved_table(bucket.select(F.inline(_links_in_bucket(F.col("members")))).distinct(), "similar-sketches"))
         large = split.where(F.col("size") > SMALL_BUCKET)
         members = large.join(sketches, "node").select("path", "node", "sketch")
@@ -231,7 +231,7 @@ def _classified(docs: DataFrame) -> DataFrame:
     pairs = sets.select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other")).groupBy(
         "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    compared = pairs.agg(F.collect_list(F.struct("node", "copies", "block", "shingles")).alias("members"))
+    compared = pairs.agg(F.array_sort(F.collect_list(F.struct("node", "copies", "block", "shingles"))).alias("members"))
     compared = saved_table(compared.select(F.inline(_links_in_family(F.col("members")))), "compared")
 
     classes = connected_components(compared.select(F.col("node").alias("a"), F.col("first").alias("b")))
