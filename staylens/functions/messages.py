@@ -43,7 +43,9 @@ def is_json_object(text: Column) -> Column:
     ``from_json`` alone is not enough: with partial results enabled it returns
     the members read before a truncation point.
     """
-    return F.try_parse_json(text).isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
+    # The parser stops after the first value, so the text is parsed as one of exactly two array elements.
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return (F.size(pair) == 2) & text.rlike(r"^[ \t\n\r]*\{")
 
 
 # A member whose value is an unquoted number: a closing quote, a colon, a digit.
@@ -86,7 +88,10 @@ def decode_object(
     parsed = F.col("_parsed")
     cols = []
     for member, name in text_fields.items():
-        literal = F.when(F.col("_numbers"), number_literal(text, member))
+        # The pattern also finds members of nested objects; only a number equal to the member's own value is its text.
+        literal = number_literal(text, member)
+        same = literal.try_cast("double") == parsed.getField(member).try_cast("double")
+        literal = F.when(F.col("_numbers") & same, literal)
         cols.append(F.when(parsed.isNotNull(), F.coalesce(literal, parsed.getField(member))).alias(name))
     for member, name in number_fields.items():
         # A JSON string member reads as NULL, except the texts NaN and Infinity,

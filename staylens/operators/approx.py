@@ -1,6 +1,6 @@
 """Estimates built on Spark's mergeable sketches.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx``
+``hll_sketch_agg`` (HyperLogLog, sparse for small groups) and ``percentile_approx``
 (Greenwald-Khanna summaries) run as partial aggregates: each task keeps a
 small sketch per group and only sketches are shuffled, so a group holding a
 third of all rows costs no more than any other.
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-user estimate.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a full sketch's size; 14 gives a relative standard error below 1%.
+DISTINCT_LOG_SIZE = 14
 # Accuracy of quantile summaries: rank error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10000
 # Heavy hitters: a hotel must appear above this share of all nights.
@@ -21,12 +21,12 @@ TOP_SHARE = 0.005
 TOP_CUT = 0.0045
 
 
-def distinct_guests_by_hotel(bookings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_guests_by_hotel(bookings: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Per hotel: booking rows and an estimate of distinct users."""
     return (
         bookings.where(F.col("hotel_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("hotel_id")
-        .agg(F.count(F.lit(1)).alias("bookings"), F.approx_count_distinct("user_id", rsd).alias("guests"))
+        .agg(F.count(F.lit(1)).alias("bookings"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).alias("guests"))
     )
 
 

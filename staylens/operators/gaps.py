@@ -30,6 +30,8 @@ IDLE_UPPER = 30
 # Explicit group keys, so NULL hotel ids and NULL dates form groups of their own
 # and the join and the window share one hash partitioning.
 _KEYS = ["_hotel_key", "_hotel_null", "_ci_key", "_ci_null"]
+# Over how many keys the undated rows of a hotel are spread.
+UNDATED_KEYS = 1 << 20
 
 
 def _with_group_keys(df: DataFrame) -> DataFrame:
@@ -50,9 +52,9 @@ def check_in_groups(repaired: DataFrame) -> DataFrame:
     """
     keyed = _with_group_keys(repaired.select("hotel_id", "check_in"))
     groups = keyed.groupBy(*_KEYS).agg(
-        F.first("hotel_id").alias("hotel_id"),
-        F.first("check_in").alias("check_in"),
         F.count(F.lit(1)).alias("rows"),
+    ).withColumns(
+        {"hotel_id": F.when(~F.col("_hotel_null"), F.col("_hotel_key")), "check_in": F.when(~F.col("_ci_null"), F.col("_ci_key"))}
     )
     by_hotel = Window.partitionBy("_hotel_key", "_hotel_null").orderBy(F.col("check_in").asc_nulls_first())
     return groups.withColumn("prev_date", F.lag("check_in").over(by_hotel))
@@ -66,10 +68,14 @@ def idle_days(repaired: DataFrame, groups: DataFrame | None = None) -> DataFrame
     the same rows, so a plan that also needs them computes them once.
     """
     cols = repaired.columns
-    groups = (groups if groups is not None else check_in_groups(repaired)).select(*_KEYS, "prev_date")
-    keyed = _with_group_keys(repaired).join(groups, _KEYS, "inner")
+    groups = groups if groups is not None else check_in_groups(repaired)
+    # Rows without a check-in have no gap. They get keys that match no group, so that no task holds all of a hotel's.
+    keys = [*_KEYS, "_spread"]
+    dated = groups.where(~F.col("_ci_null")).select(*_KEYS, F.lit(-1).cast("long").alias("_spread"), "prev_date")
+    spread = F.when(F.col("check_in").isNull(), F.pmod(F.xxhash64(*cols), F.lit(UNDATED_KEYS))).otherwise(F.lit(-1))
+    keyed = _with_group_keys(repaired).withColumn("_spread", spread.cast("long")).join(dated, keys, "left")
     tie_break = [F.col(c).asc_nulls_first() for c in cols if c not in ("booking_id", "hotel_id", "check_in")]
-    in_group = Window.partitionBy(*_KEYS).orderBy(F.col("booking_id").asc_nulls_first(), *tie_break)
+    in_group = Window.partitionBy(*keys).orderBy(F.col("booking_id").asc_nulls_first(), *tie_break)
     first = F.row_number().over(in_group) == 1
     prev = F.when(first, F.col("prev_date")).otherwise(F.col("check_in"))
     out = keyed.withColumn("prev_check_in", prev)

@@ -30,16 +30,18 @@ def invalid_hotel_report(invalid: DataFrame, hotels: DataFrame) -> DataFrame:
     )
 
 
-def hotel_registry(topic: DataFrame) -> DataFrame:
+def hotel_registry(topic: DataFrame, keep_position: bool = False) -> DataFrame:
     """Current hotel table: per integer hotel id, the latest message.
 
     Latest means greatest timestamp, then partition, then offset. ``max_by``
     runs as a partial aggregate, so repeated ids merge before the shuffle and
-    re-applying messages changes nothing.
+    re-applying messages changes nothing. ``keep_position`` keeps the message's
+    partition and offset, by which tables of several runs can be merged.
     """
+    position = ("partition", "offset") if keep_position else ()
     hotels = hotels_by_id(topic, keep=("timestamp", "partition", "offset"))
     order = F.struct("timestamp", "partition", "offset")
-    latest = F.max_by(F.struct(*HOTEL_DETAIL_COLUMNS, F.col("timestamp").alias("updated_at")), order)
+    latest = F.max_by(F.struct(*HOTEL_DETAIL_COLUMNS, F.col("timestamp").alias("updated_at"), *position), order)
     return hotels.groupBy("hotel_id").agg(latest.alias("m")).select("hotel_id", "m.*")
 
 

@@ -24,9 +24,11 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from staylens.schemas import RAW_BOOKING_SCHEMA
 from staylens.session import build_session
 from staylens.sources.messages import hotels_by_id
 from staylens.sources.readers import read_bookings, read_bookings_stream, read_topic, read_weather
+from staylens.sources.sinks import write_report_csv
 
 BATCH_JOBS = ("booking_cleanup", "stay_statistics")
 STREAM_JOBS = ("booking_cleanup_incremental", "invalid_hotels_stream", "booking_dedup_stream")
@@ -60,11 +62,10 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     if args.job == "booking_cleanup":
         from staylens.plans.cleanup import run_booking_cleanup
 
-        bookings = read_bookings(spark, args.bookings, args.bookings_format)
+        bookings = read_bookings(spark, args.bookings, args.bookings_format, RAW_BOOKING_SCHEMA)
         out = run_booking_cleanup(spark, bookings, hotels_by_id(_hotel_topic(spark, args)), args.output)
-        out.invalid_report.show(truncate=False)
-        out.by_hotel.show(truncate=False)
-        out.by_city.show(truncate=False)
+        for name, report in (("invalid_hotels", out.invalid_report), ("by_hotel", out.by_hotel), ("by_city", out.by_city)):
+            write_report_csv(report, f"{args.output.rstrip('/')}_reports/{name}")
     elif args.job == "stay_statistics":
         from staylens.plans.stays import run_stay_statistics
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from staylens.plans import cleanup, stays, tables as T
 from staylens.session import shared_folder
-from staylens.sources.readers import read_bookings_stream, read_topic_stream
+from staylens.sources.readers import read_bookings_stream, read_topic_stream, table_path
 from staylens.streaming import jobs
 from staylens.streaming.tables import BATCH_COL, latest_per_key, latest_version, run_to_end
 
@@ -22,11 +22,11 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def _bookings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_bookings_stream(spark, folder, options={"pathGlobFilter": "bookings.parquet"})
+    return read_bookings_stream(spark, table_path(folder, "bookings") + "*")
 
 
 def _topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_topic_stream(spark, dump_path=folder, options={"pathGlobFilter": f"{name}.parquet"})
+    return read_topic_stream(spark, dump_path=table_path(folder, name) + "*")
 
 
 def _run(spark: SparkSession, name: str, start, stream: DataFrame, *args) -> str:
@@ -62,7 +62,7 @@ def weather_topic_daily_cells(spark: SparkSession, folder: str) -> DataFrame:
 def hotel_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current hotel table upserted from the hotel topic."""
     out = _run(spark, "hotel-registry", jobs.start_hotel_registry, _topic(spark, folder, "hotel_topic"))
-    return latest_version(spark, out)
+    return latest_version(spark, out).drop("partition", "offset")
 
 
 def daily_search_counts_stream(spark: SparkSession, folder: str) -> DataFrame:

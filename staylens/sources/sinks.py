@@ -19,6 +19,7 @@ REPORT_CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "multiLine": "true",
+    "lineSep": "\n",
 }
 
 # NULL is written as an unquoted empty field and empty text as a quoted one
@@ -38,6 +39,7 @@ def write_by_year(df: DataFrame, path: str, year_col: str = "year") -> None:
     (
         df.hint("rebalance", year_col)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(year_col)
         .parquet(path)
     )

@@ -25,7 +25,8 @@ from staylens.sources.messages import decode_hotel_messages, decode_weather_mess
 from staylens.streaming.tables import BATCH_COL, write_batch
 
 # How late, in event time, a row may arrive and still count.
-SEARCH_LATENESS = "60 days"
+# A row exactly as late as the watermark is dropped, so the 60 days that count need one more.
+SEARCH_LATENESS = "61 days"
 # Reading dates may trail message time by 60 days; one more day covers the
 # reading day itself.
 WEATHER_LATENESS = "61 days"
@@ -95,12 +96,12 @@ def start_hotel_registry(topic_stream: DataFrame, sink: str, checkpoint: str, tr
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = hotel_registry(batch)
+        fresh = hotel_registry(batch, keep_position=True)
         previous = _previous_version(spark, sink, batch_id, fresh.schema)
         both = previous.unionByName(fresh)
-        order = F.struct("updated_at")
+        order = F.struct("updated_at", "partition", "offset")
         merged = both.groupBy("hotel_id").agg(
-            F.max_by(F.struct(*HOTEL_DETAIL_COLUMNS, "updated_at"), order).alias("m")
+            F.max_by(F.struct(*HOTEL_DETAIL_COLUMNS, "updated_at", "partition", "offset"), order).alias("m")
         ).select("hotel_id", "m.*")
         write_batch(merged, sink, batch_id)
 

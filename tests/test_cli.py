@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from rowcompare import diff_rows, rows_of
 from staylens.plans import cli, queries as Q
@@ -25,7 +26,7 @@ def test_streaming_job_once(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
     incoming = f"{tmp_path}/incoming"
     os.makedirs(incoming)
-    os.link(f"{folder}/bookings.parquet", f"{incoming}/part-0.parquet")
+    shutil.copyfile(f"{folder}/bookings.parquet", f"{incoming}/part-0.parquet")
     cli.run(["invalid_hotels_stream", "--bookings", incoming, "--output", f"{tmp_path}/out",
              "--checkpoint", f"{tmp_path}/ck", "--once"], spark)
     from staylens.streaming.tables import latest_version

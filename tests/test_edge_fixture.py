@@ -48,7 +48,7 @@ BOOKINGS = [
     (8, 3, "2020-02-02", "2020-02-08", 0),
     (9, 3, "2020-06-01", "2020-06-14", 0),
     (10, 3, "2020-09-01", "2020-09-03", 0),
-    (11, 4, "2009-55-01", "2020-01-02", 0),
+    (11, 4, "2020-02-30", "2020-01-02", 0),
     (12, 4, "2020-01-01", "2020-01-02", 0),
     (13, 5, "2020-01-01", "2020-01-02", 0),
     (14, 99, "2020-01-01", "2020-01-02", 0),

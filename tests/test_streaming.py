@@ -125,7 +125,8 @@ def test_stay_counts_stream(spark, small, tmp_path):
 
 def test_topic_streams(spark, small, tmp_path):
     for table, start, check in [
-        ("hotel_topic", jobs.start_hotel_registry, lambda sink: _same(latest_version(spark, sink), Q.hotel_registry_upsert(spark, small))),
+        ("hotel_topic", jobs.start_hotel_registry, lambda sink: _same(
+            latest_version(spark, sink).drop("partition", "offset"), Q.hotel_registry_upsert(spark, small))),
         ("hotel_topic", jobs.start_hotel_topic_decode, lambda sink: _same(
             spark.read.parquet(sink).drop("partition", "offset", "timestamp"), Q.decode_hotel_messages(spark, small))),
     ]:
