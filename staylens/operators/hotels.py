@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.geohash import geohash
@@ -45,6 +45,30 @@ def hotel_registry(topic: DataFrame, keep_position: bool = False) -> DataFrame:
     return hotels.groupBy("hotel_id").agg(latest.alias("m")).select("hotel_id", "m.*")
 
 
+def hotel_history(topic: DataFrame) -> DataFrame:
+    """Every version of each hotel's description and the time it was valid.
+
+    A message starts a version if it describes the hotel otherwise than the
+    one before it. Repetitions within a day are dropped first, so that a hotel
+    that is published over and over is spread over one task per day; what is
+    left for each hotel is one row per day and its changes.
+    """
+    position = ("timestamp", "partition", "offset")
+    messages = hotels_by_id(topic, keep=position).withColumn("_described", F.struct(*HOTEL_DETAIL_COLUMNS))
+    messages = messages.withColumn("_day", F.to_date("timestamp"))
+    for keys in (("hotel_id", "_day"), ("hotel_id",)):
+        in_order = Window.partitionBy(*keys).orderBy(*position)
+        messages = messages.withColumn("_before", F.lag("_described").over(in_order))
+        messages = messages.where(~F.col("_described").eqNullSafe(F.col("_before")))
+    return messages.select(
+        "hotel_id",
+        F.row_number().over(in_order).alias("version"),
+        *HOTEL_DETAIL_COLUMNS,
+        F.col("timestamp").alias("valid_from"),
+        F.lead("timestamp").over(in_order).alias("valid_to"),
+    )
+
+
 def shared_hotel_names(registry: DataFrame) -> DataFrame:
     """Names held by two or more hotel ids, with the count of ids and of (country, city) pairs."""
     place = F.when(F.col("country").isNotNull() & F.col("city").isNotNull(), F.struct("country", "city"))

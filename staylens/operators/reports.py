@@ -95,9 +95,9 @@ def stay_report_columns(summary: DataFrame) -> DataFrame:
     return summary.select(*[F.col(src).alias(dst) for dst, src in REPORT_COLUMNS])
 
 
-def city_stay_type_mix(rows: DataFrame) -> DataFrame:
-    """Stay classes per (country, city): count and share of the city's rows."""
-    per = rows.groupBy("country", "city", "stay_type").agg(F.count(F.lit(1)).alias("count"))
+def city_stay_type_mix(counted: DataFrame) -> DataFrame:
+    """Stay classes per (country, city): count and share of the city's rows; ``rows`` holds how many a row stands for."""
+    per = counted.groupBy("country", "city", "stay_type").agg(F.sum("rows").cast("long").alias("count"))
     totals = per.groupBy(F.col("country").alias("_country"), F.col("city").alias("_city")).agg(
         F.sum("count").alias("_total")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.geohash import cell_code, cell_xy, geohash_of_xy, grid_bits, is_geohash
 from staylens.operators.weather import cell_mean_temperature
+from staylens.session import saved_table
 
 # Fewest daily rows a prefix region needs before its mean is used.
 MIN_REGION_DAYS = 30
@@ -36,12 +37,12 @@ def prefix_fallback(
         .groupBy("geohash")
         .agg(F.count(F.lit(1)).alias("days"), F.sum("temp_c").alias("sum_c"))
     )
-    regions = None
-    for p in range(1, precision + 1):
-        r = cells.groupBy(F.substring("geohash", 1, p).alias("prefix")).agg(
-            F.sum("days").alias("days"), F.sum("sum_c").alias("sum_c")
-        ).withColumn("precision", F.lit(p))
-        regions = r if regions is None else regions.unionByName(r)
+    lengths = F.explode(F.sequence(F.lit(1), F.lit(precision)))
+    regions = (
+        cells.select("geohash", "days", "sum_c", lengths.alias("precision"))
+        .groupBy("precision", F.expr("substring(geohash, 1, precision)").alias("prefix"))
+        .agg(F.sum("days").alias("days"), F.sum("sum_c").alias("sum_c"))
+    )
     usable = F.broadcast(regions.where(F.col("days") >= min_days))
     hotels = _geohash_hotels(registry, precision)
     probes = hotels.select(
@@ -109,47 +110,51 @@ def nearest_ring_fill(registry: DataFrame, daily: DataFrame, max_ring: int = MAX
 NEIGHBOUR_STEPS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
 
 
-def fill_daily_gaps(daily: DataFrame, precision: int = 4) -> DataFrame:
-    """Daily cell temperatures with missing days filled from neighbours, then season.
-
-    Every cell with weather gets one row per day from its first to its last
-    reading date. A day without its own daily mean takes the mean of the
-    neighbouring cells' daily means on that date (the eight adjacent cells, no
-    wrapping); failing that, the cell's own mean for that calendar month.
-    ``source`` says which applied: ``observed``, ``neighbours`` or ``season``.
-    """
+def _neighbours(cells: DataFrame, precision: int) -> DataFrame:
+    """(geohash, neighbour) for each of the adjacent cells of each cell, without wrapping around the globe."""
     lng_bits, lat_bits = grid_bits(precision)
-    obs = daily.where(F.col("geohash").isNotNull() & F.col("temp_c").isNotNull()).select(
-        "geohash", F.try_to_date("weather_date", "yyyy-MM-dd").alias("d"), "temp_c"
-    ).where(F.col("d").isNotNull())
-    span = obs.groupBy("geohash").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    calendar = span.select("geohash", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("d"))
     x, y = cell_xy(cell_code("geohash", precision), precision)
     steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOUR_STEPS])
-    spread = (
-        obs.select("d", "temp_c", x.alias("x"), y.alias("y"), F.explode(steps).alias("s"))
-        .withColumn("nx", F.col("x") + F.col("s.dx"))
-        .withColumn("ny", F.col("y") + F.col("s.dy"))
+    return (
+        cells.select("geohash", x.alias("x"), y.alias("y"))
+        .select("geohash", "x", "y", F.explode(steps).alias("s"))
+        .select("geohash", (F.col("x") + F.col("s.dx")).alias("nx"), (F.col("y") + F.col("s.dy")).alias("ny"))
         .where((F.col("nx") >= 0) & (F.col("nx") < (1 << lng_bits)) & (F.col("ny") >= 0) & (F.col("ny") < (1 << lat_bits)))
-        .select(geohash_of_xy(F.col("nx"), F.col("ny"), precision).alias("geohash"), "d", "temp_c")
-    )
-    neighbours = spread.groupBy("geohash", "d").agg(F.avg("temp_c").alias("neighbour_c"))
-    season = obs.groupBy("geohash", F.month("d").alias("m")).agg(F.avg("temp_c").alias("season_c"))
-    own = obs.groupBy("geohash", "d").agg(F.avg("temp_c").alias("own_c"))
-    filled = (
-        calendar.join(own, ["geohash", "d"], "left")
-        .join(neighbours, ["geohash", "d"], "left")
-        .withColumn("m", F.month("d"))
-        .join(season, ["geohash", "m"], "left")
+        .select("geohash", geohash_of_xy(F.col("nx"), F.col("ny"), precision).alias("neighbour"))
     )
-    source = (
-        F.when(F.col("own_c").isNotNull(), "observed")
-        .when(F.col("neighbour_c").isNotNull(), "neighbours")
-        .when(F.col("season_c").isNotNull(), "season")
+
+
+def fill_daily_gaps(daily: DataFrame, precision: int = 4) -> DataFrame:
+    """Daily temperatures of all cells with or next to a station, missing days filled.
+
+    The days run from the first to the last reading of any cell. A day without
+    its own mean takes, in this order: the mean of the eight adjacent cells on
+    that date, the cell's own mean for that calendar month, or the adjacent
+    cells' mean for that month. ``source`` says which applied: ``observed``,
+    ``neighbours``, ``season`` or ``neighbours_season``. Days that none of them
+    fills are left out. Neighbours are found once per cell, not per reading.
+    """
+    date = F.try_to_date("weather_date", "yyyy-MM-dd")
+    own = daily.where(is_geohash("geohash", precision) & F.col("temp_c").isNotNull() & date.isNotNull())
+    own = saved_table(own.select("geohash", date.alias("d"), "temp_c"), "cell-days")
+    near = saved_table(_neighbours(own.select("geohash").distinct(), precision), "cell-neighbours")
+    nothing = F.lit(None).cast("double")
+    lent = own.join(near, "geohash", "inner").select(F.col("neighbour").alias("geohash"), "d", nothing.alias("own_c"), F.col("temp_c").alias("near_c"))
+    known = own.select("geohash", "d", F.col("temp_c").alias("own_c"), nothing.alias("near_c")).unionByName(lent)
+    means = (F.avg("own_c").alias("own_c"), F.avg("near_c").alias("near_c"))
+    known = saved_table(known.groupBy("geohash", "d").agg(*means), "known-cell-days")
+    season = known.groupBy("geohash", F.month("d").alias("m")).agg(
+        F.avg("own_c").alias("season_c"), F.avg("near_c").alias("near_season_c")
     )
+    span = own.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    all_days = F.sequence(F.lit(span.lo).cast("date"), F.lit(span.hi).cast("date"), F.expr("INTERVAL 1 DAY"))
+    # Each cell and month is met once, then spread over the days of that month.
+    calendar = season.select("*", F.explode(F.filter(all_days, lambda d: F.month(d) == F.col("m"))).alias("d"))
+    choices = {"own_c": "observed", "near_c": "neighbours", "season_c": "season", "near_season_c": "neighbours_season"}
+    filled = calendar.join(known, ["geohash", "d"], "left")
     return filled.select(
         "geohash",
         F.date_format("d", "yyyy-MM-dd").alias("weather_date"),
-        F.coalesce("own_c", "neighbour_c", "season_c").alias("temp_c"),
-        source.alias("source"),
+        F.coalesce(*choices).alias("temp_c"),
+        F.coalesce(*[F.when(F.col(c).isNotNull(), name) for c, name in choices.items()]).alias("source"),
     )

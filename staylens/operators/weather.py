@@ -127,11 +127,10 @@ def interval_temperatures(intervals: DataFrame, daily: DataFrame) -> DataFrame:
     intervals before expanding, so a busy hotel expands each stay pattern once.
     """
     wd = daily.where(F.col("geohash").isNotNull() & F.col("weather_date").isNotNull())
-    bounds = wd.select(F.try_to_date("weather_date", "yyyy-MM-dd").alias("d"))
-    lo = bounds.select(F.min("d")).scalar()
-    hi = bounds.select(F.max("d")).scalar()
-    first = F.greatest(F.col("check_in"), lo)
-    last = F.least(F.date_sub(F.col("check_out"), 1), hi)
+    date = F.try_to_date("weather_date", "yyyy-MM-dd")
+    span = wd.select(F.struct(F.min(date).alias("lo"), F.max(date).alias("hi"))).scalar()
+    first = F.greatest(F.col("check_in"), span["lo"])
+    last = F.least(F.date_sub(F.col("check_out"), 1), span["hi"])
     nights = intervals.select(
         "geohash",
         "check_in",

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import year_label
+from staylens.functions.stays import nights, stay_type
 from staylens.operators.bookings import repaired_bookings
 from staylens.operators.gaps import (
     IDLE_LOWER,
@@ -91,6 +92,12 @@ def clean_counts_by_year(bookings: DataFrame, hotels: DataFrame, lower: int = ID
     return joined.groupBy("year").agg(F.sum("rows").cast("long").alias("count"))
 
 
+def clean_stay_types(bookings: DataFrame, hotels: DataFrame, lower: int = IDLE_LOWER, upper: int = IDLE_UPPER) -> DataFrame:
+    """Clean booking rows per hotel message and stay class: (country, city, stay_type, rows)."""
+    per_hotel = _clean_counts_by_hotel(bookings, lower, upper, {"stay_type": stay_type(nights())})
+    return per_hotel.join(hotels.select("hotel_id", "country", "city"), "hotel_id", "inner").drop("hotel_id")
+
+
 def cleanup_losses(bookings: DataFrame, hotels: DataFrame, lower: int = IDLE_LOWER, upper: int = IDLE_UPPER) -> DataFrame:
     """Booking rows per check-in year label and cleanup outcome.
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import stays as S
-from staylens.operators import approx, bookings as B, gaps as G, hotels as H, profiles, reports as R, spatial, weather as W
+from staylens.operators import approx, bookings as B, demand, gaps as G, hotels as H, profiles, reports as R
+from staylens.operators import spatial, trips, weather as W
 from staylens.plans import cleanup, stays, tables as T
 from staylens.session import shared_folder
 from staylens.sources import sinks
@@ -163,6 +164,11 @@ def hotel_night_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.night_occupancy(rows)
 
 
+def guest_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each guest's adjoining and overlapping stays joined into trips, repeats once."""
+    return trips.guest_trips(B.repaired_bookings(T.bookings(spark, folder).distinct()))
+
+
 # --- hotels -------------------------------------------------------------------
 
 
@@ -181,6 +187,11 @@ def hotel_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return H.hotel_registry(T.hotel_topic(spark, folder))
 
 
+def hotel_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each hotel's description with the time it was valid."""
+    return H.hotel_history(T.hotel_topic(spark, folder))
+
+
 def shared_hotel_names(spark: SparkSession, folder: str) -> DataFrame:
     """Hotel names held by more than one hotel id."""
     return H.shared_hotel_names(hotel_registry_upsert(spark, folder))
@@ -234,8 +245,7 @@ def cleanup_loss_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_stay_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Stay classes of clean bookings per country and city."""
-    clean = booking_cleanup(spark, folder).select("country", "city", "check_in", "check_out")
-    return R.city_stay_type_mix(clean.withColumn("stay_type", S.stay_type(S.nights())))
+    return R.city_stay_type_mix(cleanup.clean_stay_types(T.bookings(spark, folder), T.hotels(spark, folder)))
 
 
 # --- weather and stay temperatures ----------------------------------------------
@@ -304,6 +314,12 @@ def nearest_weather_fill(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.nearest_ring_fill(hotel_registry_upsert(spark, folder), daily_cell_weather(spark, folder))
 
 
+def weather_demand_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, whether guests arrive more on warm or on cold days."""
+    rows = B.repaired_bookings(T.bookings(spark, folder).distinct())
+    return demand.weather_demand_correlation(rows, hotel_registry_upsert(spark, folder), daily_cell_weather(spark, folder))
+
+
 # --- stay reports -----------------------------------------------------------------
 
 

@@ -547,3 +547,60 @@ FROM (SELECT r.check_in,
              NOT EXISTS (SELECT 1 FROM hotels h WHERE h.hotel_id = r.hotel_id) AS unknown
       FROM repaired r)
 GROUP BY ALL"""
+
+# A stay begins a trip when it starts after every earlier stay of its guest has ended.
+GUEST_TRIPS = _with(
+    _RENAMED.replace("SELECT id AS", "SELECT DISTINCT id AS"),
+    _PARSED,
+    _REPAIRED,
+    """guest_stays AS (
+  SELECT row_number() OVER () AS rid, user_id, check_in, check_out, hotel_id FROM repaired
+  WHERE check_out - check_in BETWEEN 1 AND 30),
+reached AS (
+  SELECT *, max(check_out) OVER (PARTITION BY user_id ORDER BY check_in, rid
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM guest_stays),
+numbered AS (
+  SELECT *, sum(CASE WHEN reach IS NULL OR check_in > reach THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY check_in, rid) AS trip
+  FROM reached),
+double AS (
+  SELECT user_id, trip, count(*) AS double_nights
+  FROM (SELECT user_id, trip, night
+        FROM (SELECT user_id, trip, unnest(generate_series(check_in, check_out - 1, INTERVAL 1 DAY)) AS night FROM numbered)
+        GROUP BY ALL HAVING count(*) >= 2)
+  GROUP BY ALL)""",
+) + """
+SELECT n.user_id, min(check_in) AS trip_start, max(check_out) AS trip_end, count(*) AS stays,
+       count(DISTINCT hotel_id) AS hotels, coalesce(min(double_nights), 0) AS double_nights
+FROM numbered n LEFT JOIN double d ON n.user_id = d.user_id AND n.trip = d.trip
+GROUP BY n.user_id, n.trip"""
+
+HOTEL_HISTORY = _with(_MSGS, _DECODED, _HOTELS, """described AS (
+  SELECT *, struct_pack(hotel_name, country, city, address, latitude, longitude, geohash) AS d FROM hotels)""",
+"""changes AS (
+  SELECT *, lag(d) OVER w AS before, row_number() OVER w AS n
+  FROM described WINDOW w AS (PARTITION BY hotel_id ORDER BY timestamp, partition, "offset"))""") + """
+SELECT hotel_id, CAST(row_number() OVER w AS INTEGER) AS version, hotel_name, country, city, address, latitude, longitude,
+       geohash, timestamp AS valid_from, lead(timestamp) OVER w AS valid_to
+FROM changes WHERE n = 1 OR d IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY hotel_id ORDER BY timestamp, partition, "offset")"""
+
+WEATHER_DEMAND_CORRELATION = _with(
+    _RENAMED.replace("SELECT id AS", "SELECT DISTINCT id AS"), _PARSED, _REPAIRED, _MSGS, _DECODED, _HOTELS, _REGISTRY,
+    _READINGS, _DAILY,
+    """city_days AS (
+  SELECT country, city, CAST(try_strptime(weather_date, '%Y-%m-%d') AS DATE) AS date, avg(temp_c) AS temp_c
+  FROM (SELECT DISTINCT country, city, geohash FROM reg WHERE country IS NOT NULL AND city IS NOT NULL)
+  JOIN daily USING (geohash)
+  WHERE temp_c IS NOT NULL AND regexp_full_match(weather_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(weather_date, '%Y-%m-%d') IS NOT NULL
+  GROUP BY ALL)""",
+    """arrivals AS (
+  SELECT country, city, check_in AS date, count(*) AS n FROM repaired JOIN reg USING (hotel_id) GROUP BY ALL)""",
+) + """
+SELECT country, city, count(*) AS days, CAST(sum(coalesce(n, 0)) AS BIGINT) AS check_ins,
+       CASE WHEN min(temp_c) < max(temp_c) AND min(coalesce(n, 0)) < max(coalesce(n, 0))
+            THEN corr(temp_c, coalesce(n, 0)) END AS correlation
+FROM city_days LEFT JOIN arrivals USING (country, city, date)
+GROUP BY country, city HAVING count(*) >= 30"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -159,8 +159,8 @@ def start_booking_dedup(bookings_stream: DataFrame, sink: str, checkpoint: str,
     """Append booking rows to ``sink``, dropping re-delivered ids.
 
     For each non-NULL booking id the first row in arrival order (file, then
-    row position within the file) is kept; later rows with that id, in this
-    batch or any earlier one, drop. Rows with a NULL id all pass. The ids seen
+    place within the file, whatever its format) is kept; later rows with that
+    id, in this batch or any earlier one, drop. Rows with a NULL id all pass. The ids seen
     so far are the ids already in the sink, read back per batch, so a restart
     needs no other state.
     """
@@ -168,16 +168,15 @@ def start_booking_dedup(bookings_stream: DataFrame, sink: str, checkpoint: str,
         "*",
         F.col("_metadata.file_modification_time").alias("_file_time"),
         F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
+        F.col("_metadata.file_block_start").alias("_block"),
     )
     columns = [c for c in bookings_stream.columns]
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        from pyspark.sql import Window
-
-        first = Window.partitionBy("booking_id").orderBy("_file_time", "_file", "_row")
-        with_id = batch.where(F.col("booking_id").isNotNull())
+        # A task reads its part of a file in order, so these ids order the rows of one part.
+        with_id = batch.withColumn("_row", F.monotonically_increasing_id()).where(F.col("booking_id").isNotNull())
+        first = Window.partitionBy("booking_id").orderBy("_file_time", "_file", "_block", "_row")
         firsts = with_id.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
         if _exists(spark, sink):
             seen = spark.read.parquet(sink).where(F.col(BATCH_COL) < batch_id).select("booking_id")

@@ -6,21 +6,22 @@ import os
 
 from pyspark.sql import functions as F
 
-from staylens.ml.stays import score_hotels
+from staylens.ml.stays import predict_stay_length, score_hotels
+from staylens.operators import bookings as B
 from staylens.operators.spatial import fill_daily_gaps
-from staylens.plans import queries as Q
+from staylens.plans import tables as T
 
 
-def test_prediction_beats_majority_class(spark, data_dir):
-    pred = Q.stay_length_prediction(spark, os.path.join(data_dir, "sf0.01"))
-    rows = pred.select("stay_type", "predicted_stay_type").collect()
-    assert len(rows) > 1000
-    accuracy = sum(r.stay_type == r.predicted_stay_type for r in rows) / len(rows)
-    counts = {}
-    for r in rows:
-        counts[r.stay_type] = counts.get(r.stay_type, 0) + 1
-    majority = max(counts.values()) / len(rows)
-    assert accuracy >= majority
+def test_prediction_learns_from_features(spark, data_dir):
+    """On made-up bookings whose channel decides the length of stay, held-out rows are predicted right."""
+    repaired = B.repaired_bookings(T.bookings(spark, os.path.join(data_dir, "sf0.001")))
+    dated = repaired.where("booking_id is not null and check_in is not null")
+    channel = F.pmod(F.xxhash64("booking_id", F.lit("channel")), F.lit(3)).cast("int")
+    nights = F.element_at(F.array(F.lit(1), F.lit(4), F.lit(10)), F.col("channel") + 1)
+    made_up = dated.withColumn("channel", channel).withColumn("check_out", F.date_add("check_in", nights))
+    rows = predict_stay_length(made_up).select("stay_type", "predicted_stay_type").collect()
+    assert len(rows) > 100
+    assert sum(r.stay_type == r.predicted_stay_type for r in rows) > 0.95 * len(rows)
 
 
 def test_hotel_scores(spark):
@@ -51,3 +52,10 @@ def test_fill_daily_gaps_brute_force(spark):
     assert got[("u4pr", "2020-01-04")] == (20.0, "observed")
     assert got[("u4pq", "2020-01-02")] == (4.0, "observed")
     assert len([k for k in got if k[0] == "u4pr"]) == 4
+    # u4pp has no station; it lies next to both u4pq and u4pr.
+    assert got[("u4pp", "2020-01-01")] == (10.0, "neighbours")
+    assert got[("u4pp", "2020-01-03")][1] == "neighbours_season"
+
+
+def test_fill_daily_gaps_without_readings(spark):
+    assert fill_daily_gaps(spark.createDataFrame([], "geohash string, weather_date string, temp_c double")).count() == 0

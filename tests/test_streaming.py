@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rowcompare import diff_rows, rows_of
 from staylens.operators.bookings import repaired_bookings
 from staylens.operators.gaps import find_invalid_hotels
-from staylens.plans import cleanup, queries as Q, stays, tables as T
-from staylens.sources.readers import read_bookings_stream, read_topic_stream
+from staylens.plans import cleanup, queries as Q, stays, streams, tables as T
+from staylens.sources.readers import AVRO_FORMAT, read_bookings_stream, read_topic_stream
 from staylens.streaming import jobs
 from staylens.streaming.tables import BATCH_COL, latest_per_key, latest_version
 
@@ -81,6 +81,14 @@ def test_booking_dedup_stream(spark, small, tmp_path):
     assert out.where(F.col("booking_id").isNull()).count() == source.where(F.col("booking_id").isNull()).count()
 
 
+def test_booking_dedup_reads_avro(spark, small, tmp_path):
+    raw = spark.read.parquet(f"{small}/bookings.parquet")
+    raw.coalesce(1).write.format(AVRO_FORMAT).save(f"{tmp_path}/in")
+    stream = read_bookings_stream(spark, f"{tmp_path}/in", "avro")
+    jobs.start_booking_dedup(stream, f"{tmp_path}/out", f"{tmp_path}/ck", AVAILABLE_NOW).awaitTermination()
+    _same(spark.read.parquet(f"{tmp_path}/out").drop(BATCH_COL), streams.booking_dedup_stream(spark, small))
+
+
 def _time_arrivals(spark, src, out_dir):
     """Three arrivals in search-time order; rows of the 40 days before the second cut arrive last (late)."""
     df = spark.read.parquet(src)
@@ -140,8 +148,6 @@ def test_topic_streams(spark, small, tmp_path):
 
 def test_search_days_ignore_session_time_zone(spark, small, tmp_path):
     """Search days are wall-clock days of date_time whatever the session time zone."""
-    from staylens.plans import streams
-
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
