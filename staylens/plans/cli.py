@@ -4,8 +4,8 @@ Jobs
 ----
 ``booking_cleanup``
     Reads bookings and the hotel topic, writes the clean bookings as Parquet
-    partitioned by year to ``--output``, and prints the invalid-hotel report
-    and the counts by hotel name and city.
+    partitioned by year to ``--output``, and the invalid-hotel report and the
+    counts by hotel name and city as CSV next to it.
 ``stay_statistics``
     Reads bookings, the hotel topic and weather files and writes the stay
     report as headerless CSV to ``--output`` (``--match stay_dates`` takes each
@@ -13,6 +13,9 @@ Jobs
 ``booking_cleanup_incremental`` / ``invalid_hotels_stream`` / ``booking_dedup_stream``
     Run the continuous forms over a folder of arriving booking files, with
     ``--checkpoint``; ``--once`` processes what is there and stops.
+``stay_statistics_incremental``
+    Keeps the stay report current in the same way; hotel messages and weather
+    files are read as they stand whenever bookings arrive.
 
 Hotel messages come from Kafka (``--kafka-servers`` and ``--hotel-topic``) or
 from a Parquet dump of the topic (``--hotel-dump``).
@@ -31,7 +34,7 @@ from staylens.sources.readers import read_bookings, read_bookings_stream, read_t
 from staylens.sources.sinks import write_report_csv
 
 BATCH_JOBS = ("booking_cleanup", "stay_statistics")
-STREAM_JOBS = ("booking_cleanup_incremental", "invalid_hotels_stream", "booking_dedup_stream")
+STREAM_JOBS = ("booking_cleanup_incremental", "invalid_hotels_stream", "booking_dedup_stream", "stay_statistics_incremental")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--hotel-dump", help="Parquet dump of the hotel topic")
     p.add_argument("--kafka-servers", help="Kafka bootstrap servers")
     p.add_argument("--hotel-topic", default="hotels")
-    p.add_argument("--weather", help="weather reading files (stay_statistics)")
+    p.add_argument("--weather", help="weather reading files (stay reports)")
     p.add_argument("--match", default="cell", choices=("cell", "stay_dates"))
     p.add_argument("--output", required=True)
     p.add_argument("--checkpoint", help="checkpoint folder (streaming jobs)")
@@ -83,6 +86,14 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
             q = jobs.start_booking_cleanup_incremental(
                 stream, lambda s: _hotel_topic(s, args), args.output, args.checkpoint, trigger
             )
+        elif args.job == "stay_statistics_incremental":
+            from staylens.plans.stays import report_from_counts
+
+            q = jobs.start_stay_report(
+                stream,
+                lambda counts: report_from_counts(counts, hotels_by_id(_hotel_topic(spark, args)), read_weather(spark, args.weather)),
+                args.output, args.checkpoint, trigger,
+            )
         elif args.job == "invalid_hotels_stream":
             q = jobs.start_invalid_hotels(stream, args.output, args.checkpoint, trigger)
         else:

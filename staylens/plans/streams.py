@@ -96,12 +96,7 @@ def booking_cleanup_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stay_statistics_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The stay report from incrementally maintained stay-class counts.
-
-    Counts per (hotel, stay class, children flag) are kept current from the
-    booking stream; hotel details and cell temperatures are joined as they
-    stand when the report is read.
-    """
-    out = _run(spark, "stay-counts", jobs.start_stay_counts, _bookings(spark, folder))
-    counts = latest_per_key(spark.read.parquet(out), ["hotel_id", "stay_type", "with_children"])
-    return stays.report_from_counts(counts, T.hotels(spark, folder), T.readings(spark, folder))
+    """The stay report kept current from the booking stream."""
+    report = lambda counts: stays.report_from_counts(counts, T.hotels(spark, folder), T.readings(spark, folder))
+    out = _run(spark, "stay-report", jobs.start_stay_report, _bookings(spark, folder), report)
+    return latest_version(spark, f"{out}/report")

@@ -22,7 +22,7 @@ from staylens.operators.gaps import IDLE_LOWER, IDLE_UPPER, exclude_invalid_hote
 from staylens.operators.hotels import enrich_with_hotels, hotel_registry
 from staylens.schemas import HOTEL_DETAIL_COLUMNS
 from staylens.sources.messages import decode_hotel_messages, decode_weather_messages, hotels_by_id
-from staylens.streaming.tables import BATCH_COL, write_batch
+from staylens.streaming.tables import BATCH_COL, latest_per_key, write_batch
 
 # How late, in event time, a row may arrive and still count.
 # A row exactly as late as the watermark is dropped, so the 60 days that count need one more.
@@ -236,10 +236,24 @@ def stay_counts(bookings_stream: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def start_stay_counts(bookings_stream: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Keep per-hotel stay-class counts current; the report joins them to hotels and weather."""
-    return _start(stay_counts(bookings_stream), checkpoint, trigger, lambda df, bid: write_batch(df, sink, bid),
-                  outputMode="update")
+def start_stay_report(
+    bookings_stream: DataFrame, report: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str, trigger: dict
+) -> StreamingQuery:
+    """Keep the stay report current as bookings arrive.
+
+    Each batch appends the stay-class counts it changed to ``sink/counts``.
+    ``report`` makes the report from the counts as they stand, and from hotels
+    and weather as it finds them; each batch writes it as the next version of
+    ``sink/report``. Its work follows the number of hotels, not of bookings.
+    """
+    counts_path, report_path = f"{sink.rstrip('/')}/counts", f"{sink.rstrip('/')}/report"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, counts_path, batch_id)
+        changes = batch.sparkSession.read.parquet(counts_path).where(F.col(BATCH_COL) <= batch_id)
+        write_batch(report(latest_per_key(changes, ["hotel_id", "stay_type", "with_children"])), report_path, batch_id)
+
+    return _start(stay_counts(bookings_stream), checkpoint, trigger, update, outputMode="update")
 
 
 def start_booking_cleanup_incremental(

@@ -121,14 +121,12 @@ def test_daily_search_counts_stream(spark, small, tmp_path):
     _same(got, expected)
 
 
-def test_stay_counts_stream(spark, small, tmp_path):
+def test_stay_report_stream(spark, small, tmp_path):
     arrivals = _arrivals(spark, f"{small}/bookings.parquet", tmp_path, 3)
     folder, sink = f"{tmp_path}/in", f"{tmp_path}/out"
-    _feed(spark, jobs.start_stay_counts, lambda: read_bookings_stream(spark, folder), arrivals, folder, sink,
-          f"{tmp_path}/ck")
-    counts = latest_per_key(spark.read.parquet(sink), ["hotel_id", "stay_type", "with_children"])
-    got = stays.report_from_counts(counts, T.hotels(spark, small), T.readings(spark, small))
-    _same(got, Q.stay_statistics(spark, small))
+    _feed(spark, jobs.start_stay_report, lambda: read_bookings_stream(spark, folder), arrivals, folder, sink,
+          f"{tmp_path}/ck", lambda counts: stays.report_from_counts(counts, T.hotels(spark, small), T.readings(spark, small)))
+    _same(latest_version(spark, f"{sink}/report"), Q.stay_statistics(spark, small))
 
 
 def test_topic_streams(spark, small, tmp_path):
