@@ -66,10 +66,10 @@ def _up(messages: DataFrame) -> list[DataFrame]:
         above = step.select(
             F.col("tree_id").alias("t"), F.col("message_id").alias("id"), F.col("up").alias("next"), F.col("total").alias("more")
         )
-        joined = step.join(above, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("up") == F.col("id")), "left")
-        steps.append(saved_table(joined.select(
-            "tree_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")
-        ), "replies"))
+        # Messages whose way has reached the root are done; only the others go on.
+        going = step.where("up is not null").join(above, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("up") == F.col("id")))
+        going = going.select("tree_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"))
+        steps.append(saved_table(going.unionByName(step.where("up is null")), "replies"))
     return steps
 
 
