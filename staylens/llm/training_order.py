@@ -15,9 +15,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from staylens.llm.byte_bpe import default_ranks, encoding
 from staylens.llm.tables import read_table
@@ -100,12 +102,28 @@ def training_slots(sequences: DataFrame, key: int) -> DataFrame:
     ).drop("before")
 
 
+@F.arrow_udf(BinaryType())
+def _packed(records: pa.Array) -> pa.Array:
+    pack = zstandard.ZstdCompressor(write_checksum=False).compress
+    return pa.array([pack(r.as_py()) for r in records], pa.binary())
+
+
+@F.arrow_udf(BinaryType())
+def _unpacked(records: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(r.as_py()) for r in records], pa.binary())
+
+
 def write_shards(slotted: DataFrame, path: str) -> None:
-    """Writes the records of each shard, in the order of their slots, to one file in ``path``/shard=<number>."""
+    """Writes the records of each shard, in the order of their slots, to one file in ``path``/shard=<number>.
+
+    Records are compressed while they move, as the shuffle's own codec saves little on token ids.
+    """
     shards = (slotted.agg(F.max("shard")).first()[0] or 0) + 1
     (
-        slotted.select("shard", "slot", F.col("tokens").cast("string").alias("record"))
+        slotted.select("shard", "slot", _packed("tokens").alias("packed"))
         .repartition(shards, "shard")
+        .select("shard", "slot", _unpacked("packed").cast("string").alias("record"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", "record")
         .write.partitionBy("shard").option("lineSep", "\n").text(path)
