@@ -1,15 +1,19 @@
 """Puts documents into shards of near equal size, linked documents together.
 
-Balanced label propagation: documents start in shards drawn by a hash. In each
+Groups that take much of a shard are placed first: in one shard if they fit,
+else in as few as hold them. All other documents are placed by balanced label
+propagation. They start in shards drawn by a hash, by the room left there. In each
 round, linked documents want to join the shard that holds most of their group;
-as many may move from one shard to another as come the other way, and a bit
-more where there is room. At the end the documents are laid in a row, shard by
-shard and group by group, which is cut into parts of equal size. As the shards
-are close to equal by then, the cuts move few documents.
+as many may move from one shard to another as come the other way, and some
+more, until all groups are together. At the end these documents are laid in a
+row, shard by shard and group by group, which is cut into parts that fill up the
+shards evenly. Each cut divides one group at most.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +22,12 @@ from staylens.session import saved_table
 
 SHARDS = 40
 ROW_BYTES = 16
-ROUNDS = 4
-# By how much of its size a shard may grow in a round.
+# By how much of its size a shard may grow in the first round; twice as much in each further one.
 GROWTH = 0.04
 # Documents are laid in a row in so many blocks for each shard, which tasks sort apart from each other.
 BLOCKS = 64
+# Groups that take more than this share of a shard are placed before all others.
+LARGE = 1 / 8
 
 
 def _fraction(*columns: str | Column) -> Column:
@@ -30,77 +35,115 @@ def _fraction(*columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
 
 
-def propagate_labels(units: DataFrame, room: float, rounds: int = ROUNDS) -> DataFrame:
-    """For units (group_id, start, size) that lie in shard ``start``: (group_id, start, shard).
+def _interval(value: Column, lengths: list[float]) -> Column:
+    """The number of the interval that holds a value, of intervals of these lengths from 0 on."""
+    ends = [sum(lengths[:i + 1]) for i in range(len(lengths) - 1)]
+    return F.size(F.filter(F.array(*map(F.lit, ends)).cast("array<double>"), lambda end: end <= value))
+
+
+def place_groups(groups: dict[int, dict[int, int]], shards: int, shard_size: float) -> tuple[list[tuple[int, int, int]], list[float]]:
+    """(group, block, shard) for groups given as the sizes of their blocks, and the room left in each shard.
+
+    A group goes into the fullest shard that holds all of it, or else evenly into
+    the emptiest ones, as few as hold it. Blocks that no longer fit there are left out.
+    """
+    room, places = [shard_size] * shards, []
+    for group, blocks in sorted(groups.items(), key=lambda g: (-sum(g[1].values()), g[0])):
+        size = sum(blocks.values())
+        by_room = sorted(range(shards), key=lambda i: (-room[i], i))
+        chosen = [i for i in by_room if room[i] >= size][-1:]
+        while not chosen or (sum(room[i] for i in chosen) < size and len(chosen) < shards):
+            chosen.append(by_room[len(chosen)])
+        for block, part in sorted(blocks.items(), key=lambda b: (-b[1], b[0])):
+            shard = max(chosen, key=room.__getitem__)
+            if part <= room[shard]:
+                room[shard] -= part
+                places.append((group, block, shard))
+    return places, room
+
+
+def propagate_labels(units: DataFrame, room: float) -> DataFrame:
+    """For units (group_id, start, size) that lie in shard ``start``: (group_id, start, shard), one shard for each group.
 
     A unit is all documents of a group that start in the same shard. In a round,
-    as much moves from one shard to another as comes back, and ``room`` more. Tables of
+    as much moves from one shard to another as comes back, and ``room`` more, which
+    doubles each time, so that the rounds end. A group moves only to the shard that
+    holds most of it, so that shard stays the same in all rounds. Tables of
     pairs of shards have at most shards squared rows and are sent to all tasks.
     """
-    units = units.withColumn("shard", F.col("start"))
-    for number in range(rounds):
-        held = units.groupBy("group_id", "shard").agg(F.sum("size").alias("held"))
-        wanted = held.groupBy("group_id").agg(F.max_by("shard", F.struct("held", F.xxhash64("group_id", "shard"))).alias("target"))
-        moves = units.join(wanted, "group_id")
-        demand = moves.where("shard <> target").groupBy("shard", "target").agg(F.sum("size").alias("asked"))
+    wanted = units.groupBy("group_id").agg(F.max_by("start", F.struct("size", F.xxhash64("group_id", "start"))).alias("target"))
+    units = saved_table(units.join(wanted, "group_id").withColumn("shard", F.col("start")), "shard-labels")
+    for number in count():
+        demand = units.where("shard <> target").groupBy("shard", "target").agg(F.sum("size").alias("asked"))
+        demand = saved_table(demand, "shard-moves")
+        if demand.isEmpty():
+            return units.select("group_id", "start", "shard")
         back = demand.select(F.col("shard").alias("target"), F.col("target").alias("shard"), F.col("asked").alias("returned"))
-        quota = demand.join(F.broadcast(back), ["shard", "target"], "left").select(
-            "shard", "target", F.least(F.lit(1.0), (F.coalesce("returned", F.lit(0)) + room) / F.col("asked")).alias("allowed")
-        )
-        moves = moves.join(F.broadcast(quota), ["shard", "target"], "left")
+        allowed = (F.coalesce("returned", F.lit(0)) + room * 2**number) / F.greatest("asked", F.lit(1))
+        quota = demand.join(F.broadcast(back), ["shard", "target"], "left").select("shard", "target", allowed.alias("allowed"))
         moved = F.coalesce(_fraction("group_id", "start", F.lit(number)) < F.col("allowed"), F.lit(False))
         units = saved_table(
-            moves.select("group_id", "start", "size", F.when(moved, F.col("target")).otherwise(F.col("shard")).alias("shard")), "shard-labels"
+            units.join(F.broadcast(quota), ["shard", "target"], "left")
+            .select("group_id", "start", "size", "target", F.when(moved, F.col("target")).otherwise(F.col("shard")).alias("shard")),
+            "shard-labels",
         )
-    return units.select("group_id", "start", "shard")
 
 
 def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Adds ``shard`` and ``slot`` to rows with a ``group_id`` and a ``size``.
 
     The sizes of two shards differ by no more than two of the largest rows.
-    A group of more than half a shard can't be kept together with room for
-    others, so it stays spread over all shards. Slots number the rows of a shard from 0 without gaps. Rows with the same
+    Slots number the rows of a shard from 0 without gaps. Rows with the same
     group id are linked; a null id links to nothing. Repeated rows each get a
     slot. An empty table stays empty. Columns named ``shard``, ``slot`` or
     beginning with ``_`` are replaced.
     """
-    row = F.monotonically_increasing_id()
-    rows = saved_table(docs.withColumn("_row", row).withColumn("_start", F.floor(_fraction("_row") * shards).cast("int")), "shard-rows")
-    units = rows.where("group_id is not null").groupBy("group_id", F.col("_start").alias("start")).agg(F.sum("size").alias("size"))
-    units = saved_table(units, "shard-units")
-    shard_size = (units.agg(F.sum("size")).first()[0] or 0) / shards
-    linked = (
-        units.groupBy("group_id").agg(F.count("*").alias("parts"), F.sum("size").alias("all"))
-        .where((F.col("parts") > 1) & (F.col("all") <= shard_size / 2))
-    )
-    labels = propagate_labels(units.join(linked.select("group_id"), "group_id", "left_semi"), GROWTH * shard_size / shards)
+    rows = saved_table(docs.withColumn("_row", F.monotonically_increasing_id()), "shard-rows")
+    shard_size = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    groups = rows.where("group_id is not null").groupBy("group_id").agg(F.sum("size").alias("all"), F.count("*").alias("n"))
+    large = groups.where((F.col("n") > 1) & (F.col("all") > LARGE * shard_size)).select(  # fewer than shards / LARGE rows
+        "group_id", F.row_number().over(Window.orderBy("group_id")).alias("_large"), F.ceil(F.col("all") * BLOCKS / shard_size).alias("_blocks")
+    ) if shard_size else groups.limit(0).select("group_id", F.lit(0).alias("_large"), F.lit(1).alias("_blocks"))
+    rows = rows.join(F.broadcast(saved_table(large, "large-groups")), "group_id", "left")
+    rows = rows.withColumn("_block", F.pmod(F.xxhash64("_row"), F.col("_blocks"))).drop("_blocks")
+    blocks: dict[int, dict[int, int]] = {}
+    for r in rows.where("_large is not null").groupBy("_large", "_block").agg(F.sum("size").alias("bytes")).collect():
+        blocks.setdefault(r._large, {})[r._block] = r.bytes
+    places, room = place_groups(blocks, shards, shard_size)
+
+    is_large = F.col("_large").isNotNull()
+    start = _interval(_fraction("_row") * sum(room), room)
+    rows = rows.withColumn("_start", F.when(is_large, -1 - F.col("_block")).otherwise(start).cast("int"))
+    units = rows.where(~is_large & F.col("group_id").isNotNull()).groupBy("group_id", F.col("_start").alias("start")).agg(F.sum("size").alias("size"))
+    labels = propagate_labels(units, max(1.0, GROWTH * shard_size / shards))
     labels = labels.select("group_id", F.col("start").alias("_start"), F.col("shard").alias("_label"))
-    block = F.pmod(F.when(F.col("_label").isNull(), F.xxhash64("_row")).otherwise(F.xxhash64("group_id")), F.lit(BLOCKS))
+    block = F.pmod(F.when(F.col("group_id").isNull(), F.xxhash64("_row")).otherwise(F.xxhash64("group_id")), F.lit(BLOCKS))
     placed = saved_table(
-        rows.join(labels, ["group_id", "_start"], "left")
-        .withColumns({"_block": block, "_label": F.coalesce("_label", "_start")}).drop("_start"),
+        rows.join(labels, ["group_id", "_start"], "left").withColumns({
+            "_label": F.when(is_large, -F.col("_large")).otherwise(F.coalesce("_label", "_start")),
+            "_block": F.when(is_large, F.col("_block")).otherwise(block),
+        }).drop("_start", "_large"),
         "shard-places",
     )
-    totals = placed.groupBy("_label", "_block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    before = Window.orderBy("_label", "_block").rowsBetween(Window.unboundedPreceding, -1)  # over shards * BLOCKS rows
-    everything = Window.partitionBy()
+    fixed = docs.sparkSession.createDataFrame([(-g, b, i) for g, b, i in places], "_label int, _block bigint, _fixed int")
+    before = Window.orderBy("_label", "_block").rowsBetween(Window.unboundedPreceding, -1)  # over some shards * BLOCKS rows
+    totals = placed.groupBy("_label", "_block").agg(F.sum("size").alias("bytes")).join(F.broadcast(fixed), ["_label", "_block"], "left")
     totals = totals.select(
-        "_label", "_block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("_bytes_before"),
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_rows_before"), F.sum("bytes").over(everything).alias("_total"),
+        "_label", "_block", "_fixed", F.coalesce(F.sum(F.when(F.col("_fixed").isNull(), F.col("bytes"))).over(before), F.lit(0)).alias("_before")
     )
     inside = Window.partitionBy("_label", "_block").orderBy("group_id", "_row")
-    middle = F.col("_bytes_before") + F.col("_upto") - F.col("size") / 2
+    middle = F.col("_before") + F.col("_upto") - F.col("size") / 2
     cut = saved_table(
         placed.withColumns({"_upto": F.sum("size").over(inside), "_place": F.row_number().over(inside)})
         .join(F.broadcast(totals), ["_label", "_block"])
-        .withColumn("shard", F.least(F.floor(middle * shards / F.col("_total")), F.lit(shards - 1)).cast("int"))
-        .withColumn("_place", F.col("_rows_before") + F.col("_place")),
+        .withColumn("shard", F.coalesce("_fixed", _interval(middle, room))),
         "shard-cuts",
     )
-    first = cut.groupBy("shard").agg(F.min("_place").alias("_first"))
+    earlier = Window.partitionBy("shard").orderBy("_label", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = cut.groupBy("shard", "_label", "_block").agg(F.count("*").alias("n"), F.min("_place").alias("first"))
+    pieces = pieces.select("shard", "_label", "_block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("_shift"))
     hidden = [c for c in cut.columns if c.startswith("_")]
-    return cut.join(F.broadcast(first), "shard").withColumn("slot", F.col("_place") - F.col("_first")).drop(*hidden, "_first")
+    return cut.join(F.broadcast(pieces), ["shard", "_label", "_block"]).withColumn("slot", F.col("_place") + F.col("_shift")).drop(*hidden, "_shift")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
