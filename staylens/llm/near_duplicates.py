@@ -223,10 +223,11 @@ def _classified(docs: DataFrame) -> DataFrame:
     members = saved_table(
         texts.drop("sketch").join(families, "node").join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), "family-members"
     )
-    wanted = members.select("text_key", "doc_id")
+    wanted = members.select(F.col("text_key").alias("wanted_key"), F.col("doc_id").alias("wanted_id"))
     if wanted.count() <= BROADCAST_TEXTS:
         wanted = F.broadcast(wanted)
-    sets = docs.join(wanted, ["text_key", "doc_id"], "left_semi").select("text_key", _shingles(F.col("text")).alias("shingles"))
+    is_wanted = (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id"))
+    sets = docs.join(wanted, is_wanted, "left_semi").select("text_key", _shingles(F.col("text")).alias("shingles"))
     sets = sets.groupBy("text_key").agg(F.first("shingles").alias("shingles")).join(members, "text_key")
     pairs = sets.select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other")).groupBy(
         "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
@@ -237,7 +238,7 @@ def _classified(docs: DataFrame) -> DataFrame:
     classes = connected_components(compared.select(F.col("node").alias("a"), F.col("first").alias("b")))
     links = compared.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     found = texts.drop("sketch").join(classes, "node", "left").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = found.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
     found = found.join(first, "component").select(
         "text_key",
         F.col("first.doc_id").alias("class_id"),
@@ -263,9 +264,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Two documents are linked if their sets of shingles have a Jaccard similarity
     of at least SIMILARITY. ``n_links`` counts the other documents that one is
     linked to, ``n_copies`` those with exactly its text, itself included.
-    ``class_id`` is the smallest id among all that links connect it with, and
-    ``is_first`` holds for the document with that id; if it is repeated, for
-    all its repetitions. Texts without words are linked to nothing and are
+    ``class_id`` is the smallest id among all that links connect it with, null if
+    none has an id, and ``is_first`` holds for the document with that id; if it
+    is repeated, for all its repetitions. Texts without words are linked to nothing and are
     their own class. Columns of these names are replaced, all others stay.
     """
     found = _classified(docs)

@@ -62,5 +62,15 @@ def test_one_document_of_each_class_stays(spark):
     assert [r.text for r in kept if r.doc_id == 5] == [text]
 
 
+def test_null_ids_are_compared(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(80)) for c in "ab")
+    rows = [(None, one), (None, one + " more"), (None, two), (4, two + " more"), (3, two + " less")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.text: (r.class_id, r.n_links) for r in N.near_duplicates(docs).collect()}
+    assert found == {t: (None, 1) if t.startswith(one) else (3, 2) for _, t in rows}
+    kept = [r.text for r in N.without_near_duplicates(docs).collect()]
+    assert len(kept) == 2 and two + " less" in kept
+
+
 def test_empty_table(spark):
     assert N.near_duplicates(spark.createDataFrame([], "doc_id long, text string, node string")).collect() == []
