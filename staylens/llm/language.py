@@ -8,6 +8,7 @@ two dictionaries compress about equally well is rejected.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -44,6 +45,7 @@ def train_dictionaries(labelled: DataFrame, seed: int = 0) -> dict[str, bytes]:
 
     Rows with a null text or lang don't count. The sample is bounded by
     SAMPLE_TEXTS and SAMPLE_CHARS for a language, however many rows there are.
+    What is kept of it is drawn by a hash, so that each script and topic gets its share.
     """
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -54,7 +56,7 @@ def train_dictionaries(labelled: DataFrame, seed: int = 0) -> dict[str, bytes]:
     texts: dict[str, set[bytes]] = {k: set() for k in counts}
     for row in sample.select("lang", part.alias("part")).toLocalIterator():
         texts[row.lang].add(folded(row.part))
-    return {k: b" ".join(sorted(v, key=lambda t: t[::-1]))[-DICTIONARY_BYTES:] for k, v in sorted(texts.items())}
+    return {k: b" ".join(sorted(v, key=lambda t: (zlib.crc32(t), t)))[-DICTIONARY_BYTES:] for k, v in sorted(texts.items())}
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from staylens.llm import language as L
 
@@ -29,6 +30,16 @@ def test_odd_rows(spark):
     assert [r.rejected for r in rows] == [False, False, True, True, True, False, False]
 
 
+def test_each_script_gets_its_share(spark):
+    # Invented words of one language, a tenth of its texts in Cyrillic letters.
+    rng = random.Random(1)
+    words = lambda letters: " ".join("".join(rng.choices(letters, k=6)) for _ in range(70))
+    labelled = [(words("абвгдежз" if i % 10 == 0 else "abcdefgh"), "a") for i in range(900)]
+    kept = L.train_dictionaries(spark.createDataFrame(labelled, "text string, lang string"))["a"]
+    assert len(kept) == L.DICTIONARY_BYTES
+    assert 0.05 < sum(b >= 128 for b in kept) / len(kept) < 0.35  # Cyrillic letters take two bytes
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([("one",)], "text string")
     assert L.train_dictionaries(docs.withColumn("lang", docs.text).limit(0)) == {}
