@@ -128,11 +128,12 @@ def _calibrated_visits(tree: Tree, queries: DataFrame, rows: DataFrame, k: int,
         for batch in batches:
             if len(batch):
                 matrix, vec_ids, leaves = _matrix(batch.embedding), batch.vec_id.to_numpy(), dict(zip(batch.vec_id, batch.leaf, strict=True))
-                found = [(q, v, s, leaves[v]) for q, vector in zip(ids, vectors, strict=True) for v, s in nearest_rows(vector, vec_ids, matrix, k)]
+                found = [(q, v, s, leaves[v]) for q, vector in zip(ids, vectors, strict=True) for v, s in nearest_rows(vector, vec_ids, matrix, k + 1)]
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score", "leaf"])
 
     truth: dict[int, list[int]] = {}
-    for row in _top(rows.mapInPandas(exact, "query_id bigint, vec_id bigint, score double, leaf bigint"), k).collect():
+    found = rows.mapInPandas(exact, "query_id bigint, vec_id bigint, score double, leaf bigint")
+    for row in _top(found.where("vec_id <> query_id"), k).collect():
         truth.setdefault(row.query_id, []).append(row.leaf)
     needed = []
     for query, vector in zip(ids, vectors, strict=True):

@@ -32,6 +32,14 @@ def test_recall_on_embeddings(spark, data_dir):
     assert hits >= 0.9 * 10 * len(truth)
 
 
+def test_a_vector_is_not_its_own_neighbour(spark):
+    # Vectors so far apart that some are alone in their leaf: the nearest other one is in another leaf.
+    rows = [(i, [10.0**i, 1.0]) for i in range(4)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = V.nearest_neighbours(table, F.lit(True), k=1, recall=1.0).collect()
+    assert {r.query_id: [(r.vec_id, r.score)] for r in found} == brute_force(rows, range(4), 1)
+
+
 def test_odd_vectors(spark):
     good = [(i, [float(i % 5), 1.0]) for i in range(40)] + [(100, [7.0, 7.0])]
     odd = [(50, None), (51, [0.0, 0.0]), (52, [None, 1.0]), (53, [float("nan"), 1.0]), (54, [float("inf"), 1.0]), (55, []), (56, [1.0])]
