@@ -117,12 +117,12 @@ def _unpacked(records: pa.Array) -> pa.Array:
 def write_shards(slotted: DataFrame, path: str) -> None:
     """Writes the records of each shard, in the order of their slots, to one file in ``path``/shard=<number>.
 
-    Records are compressed while they move, as the shuffle's own codec saves little on token ids.
+    Each task gets the range of slots of one shard. Records are compressed while they move, as the shuffle's own codec saves little on token ids.
     """
     shards = (slotted.agg(F.max("shard")).first()[0] or 0) + 1
     (
         slotted.select("shard", "slot", _packed("tokens").alias("packed"))
-        .repartition(shards, "shard")
+        .repartitionById(shards, F.col("shard").cast("int"))
         .select("shard", "slot", _unpacked("packed").cast("string").alias("record"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", "record")

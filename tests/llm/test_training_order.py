@@ -28,6 +28,8 @@ def test_round_trip(spark, tmp_path, monkeypatch):
     rows = T.materialise(docs, ranks, f"{tmp_path}/shards").collect()
     by_slot = {r.slot: r for r in rows}
     assert sorted(by_slot) == list(range(len(rows))) and len(rows) > 20
+    writers = [f.name.split("-")[1] for f in (tmp_path / "shards").glob("shard=*/part-*")]
+    assert len(set(writers)) == len(writers) == len({r.shard for r in rows})  # a task for each shard
     records = {}
     for shard in {r.shard for r in rows}:
         found = spark.sparkContext.binaryRecords(f"{tmp_path}/shards/shard={shard}", T.RECORD_BYTES).collect()
