@@ -66,8 +66,11 @@ def _centres(sample: np.ndarray, k: int, seed: int = 0) -> np.ndarray:
 
 
 def pruned_neighbours(vectors: np.ndarray, degree: int = DEGREE) -> list[np.ndarray]:
-    """For each unit vector its neighbours, by robust pruning of all the others."""
-    found = []
+    """For each unit vector its neighbours, by robust pruning of all the others.
+
+    A vector is also a neighbour of the one nearest to it, so that a search can reach it.
+    """
+    found: list[np.ndarray] = []
     for top in range(0, len(vectors), ROWS):
         rows = np.arange(top, min(top + ROWS, len(vectors)))
         far = _squares(vectors[rows], vectors)
@@ -83,7 +86,11 @@ def pruned_neighbours(vectors: np.ndarray, degree: int = DEGREE) -> list[np.ndar
             left[PRUNE**2 * _squares(vectors[nearest], vectors) <= far] = np.inf
             left[np.arange(len(rows)), nearest] = np.inf
         found += [k[k >= 0] for k in kept]
-    return found
+    listing: list[list[int]] = [[] for _ in found]
+    for vector, neighbours in enumerate(found):
+        if len(neighbours) and vector not in found[neighbours[0]]:
+            listing[neighbours[0]].append(vector)
+    return [np.concatenate([a, np.array(b, np.int64)]) for a, b in zip(found, listing, strict=True)]
 
 
 class Graph:
