@@ -2,14 +2,13 @@
 
 A single edit changes few letter counts, so two words can only be near if the
 squared distance between their letter counts is at most two. These distances
-come from products of count matrices, block by block. Words are blocked by
-their length, split by how many letters of each class they have: one edit
-leads to a block next to a word's own, and each word is sent to those.
+come from products of count matrices, block by block. A block holds words of
+one length and the next. It is split further by half of their letters, as an
+edit in one half of a word leaves the other as it is.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +24,8 @@ MIN_LETTERS = 5
 MIN_COUNT = 3
 # A word is a variant of a near one that is at least so many times as frequent.
 RATIO = 2
-# Words in an average block; the number of letter classes follows from it.
-BLOCK_WORDS = 1000
-# Rows of a block that are compared with the rest of it at a time.
+# Rows of an average bucket of blocks, and how many of them are compared with the others at a time.
+BUCKET_ROWS = 2000
 ROWS = 1000
 
 
@@ -39,14 +37,14 @@ def word_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """
     runs = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{MIN_LETTERS},}}"), F.lit(0))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    # The plain function is faster, and the same where there is no accented capital.
-    lowered = F.when(F.col("run").rlike("[À-Þ]"), F.translate("run", upper, lower)).otherwise(F.lower("run"))
+    # The plain function is faster, and the same for words without accented letters.
+    lowered = F.when(F.octet_length("run") == F.length("run"), F.lower("run")).otherwise(F.translate("run", upper, lower))
     counted = docs.select(F.explode(runs).alias("run")).groupBy(lowered.alias("word")).agg(F.count("*").alias("n"))
     return counted.where(F.col("n") >= min_count)
 
 
 def _letter_counts(words: pd.Series) -> np.ndarray:
-    """Words by the 256 characters of Latin-1."""
+    """How often each of the 256 characters of Latin-1 occurs in each word."""
     text = [w.encode("latin-1") for w in words]
     rows = np.repeat(np.arange(len(text)), [len(t) for t in text])
     places = rows * 256 + np.frombuffer(b"".join(text), np.uint8)
@@ -62,49 +60,55 @@ def differ_by_one_edit(a: str, b: str) -> bool:
     return short[same + (len(a) == len(b)) :] == long[same + 1 :]
 
 
-def near_words(words: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def _halves(words: DataFrame, buckets: int) -> DataFrame:
+    """Each word by its first and its last letters: once for words of its length and longer ones, once for shorter ones.
+
+    ``base`` is the length of the shorter word of a pair; its first half has ``base`` div 2 letters.
+    """
+    length = F.length("word")
+    bases = words.withColumn("base", F.explode(F.array(length, length - 1))).withColumn("first", (F.col("base") / 2).cast("int"))
+    first = F.substring("word", F.lit(1), F.col("first"))
+    last = F.substring("word", length - F.col("base") + F.col("first") + 1, length)
+    sides = bases.select("word", "n", "base", F.posexplode(F.array(first, last)).alias("side", "half"))
+    block = F.xxhash64("base", "side", "half")
+    return sides.select("word", "n", (F.length("word") == F.col("base")).alias("short"), (F.col("side") == 0).alias("first"), block.alias("block")).withColumn(
+        "bucket", F.pmod("block", F.lit(buckets))
+    )
+
+
+def _near_pairs(bucket: pd.DataFrame) -> pd.DataFrame:
+    """Near words of a bucket, in both directions; pairs that share both halves count by the first one."""
+    bucket = bucket.sort_values("short", ascending=False, kind="stable")
+    words, n, blocks, first = bucket.word.to_list(), bucket.n.to_numpy(), bucket.block.to_numpy(), bucket["first"].to_numpy()
+    counts = _letter_counts(bucket.word)
+    counts = counts[:, counts.any(axis=0)]
+    squares = (counts**2).sum(axis=1)
+    # Small numbers are exact in single precision.
+    kind = np.float32 if squares.max() < 2**20 else np.float64
+    ones = np.ones(len(words))
+    left, right = np.column_stack([-2 * counts, squares, ones]).astype(kind), np.column_stack([counts, ones, squares]).astype(kind).T
+    short, found = int(bucket.short.sum()), []
+    for top in range(0, short, ROWS):
+        for start in range(top, len(words), 8 * ROWS):
+            near = left[top : min(top + ROWS, short)] @ right[:, start : start + 8 * ROWS] <= 2
+            a, b = np.nonzero(near)
+            a, b = a + top, b + start
+            same = (a < b) & (blocks[a] == blocks[b])
+            for i, j in zip(a[same].tolist(), b[same].tolist(), strict=True):
+                half = len(words[i]) // 2
+                if differ_by_one_edit(words[i], words[j]) and (first[i] or words[i][:half] != words[j][:half]):
+                    found += [(words[i], words[j], n[j]), (words[j], words[i], n[i])]
+    return pd.DataFrame(found, columns=["word", "near", "near_n"])
+
+
+def near_words(words: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """(word, near, near_n): all pairs of words that one edit turns into each other, in both directions.
 
-    ``words`` has distinct words and their n. More words make more letter
-    classes, each of which splits the blocks about threefold; so blocks stay
-    small, and the work follows the number of words.
+    ``words`` has distinct words and their n. Blocks are small, so several of
+    them share a bucket, which is one task's unit of work.
     """
-    classes = max(1, math.ceil(math.log(max(1, words.count() / block_words), 3)))
-    # Blocks are numbered by a sum over the letters, so that an edit moves a word by a fixed amount.
-    weights = np.random.default_rng(0).integers(1, 2**55, classes)
-    longer = weights
-    replaced = [weights[j] - weights[i] for i in range(classes) for j in range(i + 1, classes)]
-    moves = np.array([0, *longer, *replaced], np.int64)
-
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                own = (_letter_counts(batch.word) * weights[np.arange(256) % classes]).sum(axis=1)
-                for k, move in enumerate(moves):
-                    yield batch.assign(block=own + move, home=k == 0)
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("home", ascending=False, kind="stable")
-        words, n, homes = block.word.to_list(), block.n.to_numpy(), int(block.home.sum())
-        pairs = []
-        if homes:
-            counts = _letter_counts(block.word)
-            counts = counts[:, counts.any(axis=0)].astype(np.float64)
-            squares, lengths = (counts**2).sum(axis=1), counts.sum(axis=1)
-            for top in range(0, homes, ROWS):
-                some = slice(top, min(top + ROWS, homes))
-                for left in range(top, len(words), 8 * ROWS):
-                    rest = slice(left, left + 8 * ROWS)
-                    far = squares[some, None] + squares[rest] - 2 * counts[some] @ counts[rest].T
-                    near = (far <= 2) & (np.abs(lengths[some, None] - lengths[rest]) <= 1)
-                    a, b = np.nonzero(near)
-                    a, b = a + top, b + left
-                    pairs += [(i, j) for i, j in zip(a[a < b], b[a < b], strict=True) if differ_by_one_edit(words[i], words[j])]
-        both = pairs + [(j, i) for i, j in pairs]
-        return pd.DataFrame([(words[i], words[j], n[j]) for i, j in both], columns=["word", "near", "near_n"])
-
-    dealt = words.select("word", "n").mapInPandas(blocks, "word string, n bigint, block bigint, home boolean")
-    return dealt.groupBy("block").applyInPandas(compare, "word string, near string, near_n bigint")
+    buckets = 1 + 4 * words.count() // bucket_rows
+    return _halves(words, buckets).groupBy("bucket").applyInPandas(_near_pairs, "word string, near string, near_n bigint")
 
 
 def spelling_variants(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:

@@ -44,12 +44,12 @@ def test_variants_equal_all_pairs(spark):
     assert found_variants(S.spelling_variants(docs).collect()) == expected_variants(texts)
 
 
-def test_small_blocks_find_the_same_pairs(spark):
+def test_small_buckets_find_the_same_pairs(spark):
     rng = random.Random(4)
     words = sorted({"".join(rng.choices("abcdefg", k=rng.randint(5, 7))) for _ in range(1500)})
     table = spark.createDataFrame([(w, 3) for w in words], "word string, n long")
     expected = {(a, b) for a in words for b in words if S.differ_by_one_edit(a, b)}
-    found = [(r.word, r.near) for r in S.near_words(table, block_words=50).collect()]
+    found = [(r.word, r.near) for r in S.near_words(table, bucket_rows=50).collect()]
     assert len(found) == len(set(found)) and set(found) == expected
 
 
