@@ -64,3 +64,13 @@ def year_label(c: Column | str, data_type=None) -> Column:
     else:
         return F.lit(UNKNOWN_YEAR)
     return F.coalesce(year_text(d), F.lit(UNKNOWN_YEAR))
+
+
+def search_time(c: Column | str = "date_time") -> Column:
+    """A search time, ``yyyy-MM-dd HH:mm:ss``, as a point in time in UTC, whatever the session's zone; else NULL."""
+    return F.try_to_timestamp(F.concat(_as_column(c), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+
+
+def search_date(c: Column | str = "date_time") -> Column:
+    """The date of a search time."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(search_time(c)) / 86400).cast("int"))

@@ -43,9 +43,35 @@ def is_json_object(text: Column) -> Column:
     ``from_json`` alone is not enough: with partial results enabled it returns
     the members read before a truncation point.
     """
-    # The parser stops after the first value, so the text is parsed as one of exactly two array elements.
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
-    return (F.size(pair) == 2) & text.rlike(r"^[ \t\n\r]*\{")
+
+    def elements(*parts: Column) -> Column:
+        return F.size(F.try_variant_get(F.try_parse_json(F.concat(*parts)), "$", "array<variant>"))
+
+    # The parser stops after the first value, so the text is parsed as one of exactly two array elements. Only a text
+    # with a bracket of its own can end the array early; it must also be the single element of another.
+    whole = elements(F.lit("["), text, F.lit(",0]")) == 2
+    alone = F.when(text.contains("]"), elements(F.lit("["), text, F.lit("]")) == 1).otherwise(True)
+    return whole & alone & text.rlike(r"^[ \t\n\r]*\{")
+
+
+# A JSON string, escapes included.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+
+
+def own_members(text: Column, fields: list[str]) -> Column:
+    """An object's text without nested objects and without strings other than the names in ``fields``.
+
+    What is left of a member whose value is a number is its name and that
+    number. Texts without nested objects are returned as they are.
+    """
+    names = "|".join(re.escape(f) for f in fields)
+    # An unmatched group is replaced by nothing.
+    bare = F.regexp_replace(text, f'("(?:{names})"(?=\\s*:))|{_STRING}', "$1")
+    inner = F.regexp_extract(bare, r"(?s)^\s*\{(.*)\}\s*\z", 1)
+    depth = F.length(inner) - F.length(F.replace(inner, F.lit("{"), F.lit("")))
+    # Each step takes out the innermost objects.
+    flat = F.reduce(F.sequence(F.lit(0), depth), inner, lambda t, _: F.regexp_replace(t, r"\{[^{}]*\}", ""))
+    return F.when(text.rlike(r"(?s)\{.*\{"), F.concat(F.lit("{"), flat, F.lit("}"))).otherwise(text)
 
 
 # A member whose value is an unquoted number: a closing quote, a colon, a digit.
@@ -79,19 +105,18 @@ def decode_object(
     )
     step1 = df.select(*keep, payload_text(value).alias("_text"))
     text = F.col("_text")
+    numbers = F.when(text.rlike(_HAS_NUMBER_MEMBER), own_members(text, list(text_fields)))
     step2 = step1.select(
         *keep,
-        "_text",
         F.when(is_json_object(text), F.from_json(text, schema)).alias("_parsed"),
-        text.rlike(_HAS_NUMBER_MEMBER).alias("_numbers"),
+        numbers.alias("_numbers"),
     )
     parsed = F.col("_parsed")
     cols = []
     for member, name in text_fields.items():
-        # The pattern also finds members of nested objects; only a number equal to the member's own value is its text.
-        literal = number_literal(text, member)
-        same = literal.try_cast("double") == parsed.getField(member).try_cast("double")
-        literal = F.when(F.col("_numbers") & same, literal)
+        literal = number_literal(F.col("_numbers"), member)
+        # Of repeated members the parser keeps the last, which may be another one.
+        literal = F.when(literal.try_cast("double") == parsed.getField(member).try_cast("double"), literal)
         cols.append(F.when(parsed.isNotNull(), F.coalesce(literal, parsed.getField(member))).alias(name))
     for member, name in number_fields.items():
         # A JSON string member reads as NULL, except the texts NaN and Infinity,

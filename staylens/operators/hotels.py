@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import search_time
 from staylens.functions.geohash import geohash
 from staylens.functions.messages import is_json_object, payload_text
 from staylens.schemas import HOTEL_DETAIL_COLUMNS
@@ -69,6 +70,23 @@ def hotel_history(topic: DataFrame) -> DataFrame:
     )
 
 
+def bookings_as_described(repaired: DataFrame, history: DataFrame) -> DataFrame:
+    """Each booking with the version of its hotel's description that was valid when the guest searched.
+
+    ``history`` is :func:`hotel_history` output. Searches before the first
+    version, or at an unreadable time, get the first one. Versions of a hotel
+    don't overlap, so a booking meets exactly one. Bookings of a hotel stay
+    spread as they are if the history is small enough to be sent to them;
+    otherwise a hot hotel is split by the skew-join rule.
+    """
+    searched = F.coalesce(search_time(), F.lit("0001-01-01").cast("timestamp"))
+    versions = history.select(F.col("hotel_id").alias("_hotel"), "version", *HOTEL_DETAIL_COLUMNS, "valid_from", "valid_to")
+    begun = (F.col("version") == 1) | (F.col("valid_from") <= F.col("_searched"))
+    valid = begun & (F.col("valid_to").isNull() | (F.col("_searched") < F.col("valid_to")))
+    found = repaired.withColumn("_searched", searched).join(versions, (F.col("hotel_id") == F.col("_hotel")) & valid)
+    return found.select(*repaired.columns, "version", *HOTEL_DETAIL_COLUMNS)
+
+
 def shared_hotel_names(registry: DataFrame) -> DataFrame:
     """Names held by two or more hotel ids, with the count of ids and of (country, city) pairs."""
     place = F.when(F.col("country").isNotNull() & F.col("city").isNotNull(), F.struct("country", "city"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import stays as S
 from staylens.operators import approx, bookings as B, demand, gaps as G, hotels as H, profiles, reports as R
-from staylens.operators import spatial, trips, weather as W
+from staylens.operators import listings, spatial, totals, trips, weather as W
 from staylens.plans import cleanup, stays, tables as T
 from staylens.session import shared_folder
 from staylens.sources import sinks
@@ -169,9 +169,56 @@ def guest_trips(spark: SparkSession, folder: str) -> DataFrame:
     return trips.guest_trips(B.repaired_bookings(T.bookings(spark, folder).distinct()))
 
 
+def _distinct_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings with repaired dates, exact repeats once."""
+    return B.repaired_bookings(T.bookings(spark, folder).distinct())
+
+
+def stay_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays, nights and guests by country, city and month, with all subtotals."""
+    return totals.stay_totals(_distinct_bookings(spark, folder), hotel_registry_upsert(spark, folder))
+
+
+def booking_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and check-in month, how much was booked 180 to 0 days ahead."""
+    return totals.booking_pace(_distinct_bookings(spark, folder), hotel_registry_upsert(spark, folder))
+
+
+def guest_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the guests who first stayed in a month return in each later one."""
+    return totals.guest_retention(B.repaired_bookings(T.bookings(spark, folder)))
+
+
+def hotel_demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The months in which a hotel's demand lastingly rose or fell."""
+    return demand.hotel_demand_shifts(_distinct_bookings(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected check-ins per country and week in the last quarter of 2017, from searches before it."""
+    return demand.demand_forecast(_distinct_bookings(spark, folder), hotel_registry_upsert(spark, folder))
+
+
+def hotel_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five hotels for each search of 2017, learned from the searches before."""
+    from staylens.ml.recommendations import recommend_hotels
+
+    return recommend_hotels(spark.read.parquet(table_path(folder, "search_history")))
+
+
 # --- hotels -------------------------------------------------------------------
 
 
+def duplicate_hotel_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotel ids that probably describe the same hotel, by name and place."""
+    return listings.duplicate_hotel_listings(hotel_registry_upsert(spark, folder))
+
+
+def bookings_as_described(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booking with its hotel's description at the time of the search."""
+    return H.bookings_as_described(B.repaired_bookings(T.bookings(spark, folder)), hotel_history(spark, folder))
+
+
 def enrich_with_hotels(spark: SparkSession, folder: str) -> DataFrame:
     """Repaired bookings with the details of every matching hotel message."""
     return H.enrich_with_hotels(B.repaired_bookings(T.bookings(spark, folder)), T.hotels(spark, folder))

@@ -604,3 +604,67 @@ SELECT country, city, count(*) AS days, CAST(sum(coalesce(n, 0)) AS BIGINT) AS c
             THEN corr(temp_c, coalesce(n, 0)) END AS correlation
 FROM city_days LEFT JOIN arrivals USING (country, city, date)
 GROUP BY country, city HAVING count(*) >= 30"""
+
+DUPLICATE_HOTEL_LISTINGS = _with(_MSGS, _DECODED, _HOTELS, _REGISTRY, r"""located AS (
+  SELECT hotel_id, trim(regexp_replace(lower(hotel_name), '[ \t\r\n]+', ' ', 'g')) AS name,
+         radians(CAST(latitude AS DOUBLE)) AS lat, radians(CAST(longitude AS DOUBLE)) AS lng
+  FROM (SELECT * FROM reg WHERE regexp_full_match(latitude, '-?[0-9]+([.][0-9]+)?')
+                            AND regexp_full_match(longitude, '-?[0-9]+([.][0-9]+)?'))
+  WHERE abs(TRY_CAST(latitude AS DOUBLE)) <= 90 AND abs(TRY_CAST(longitude AS DOUBLE)) <= 180)""",
+"""near AS MATERIALIZED (
+  SELECT a.hotel_id AS a, b.hotel_id AS b FROM located a JOIN located b USING (name)
+  WHERE name <> '' AND a.hotel_id <> b.hotel_id
+    AND 2 * 6371.0088 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2
+                                           + cos(a.lat) * cos(b.lat) * sin((a.lng - b.lng) / 2) ** 2))) <= 1)""").replace("WITH ", "WITH RECURSIVE ", 1) + """,
+reached AS (
+  SELECT a, b FROM near
+  UNION
+  SELECT r.a, n.b FROM reached r JOIN near n ON r.b = n.a)
+SELECT a AS hotel_id, min(least(a, b)) AS listing_id, count(DISTINCT b) AS listings FROM reached GROUP BY a"""
+
+_DISTINCT = _RENAMED.replace("SELECT id AS", "SELECT DISTINCT id AS")
+_SEARCHED = "try_strptime(date_time, '%Y-%m-%d %H:%M:%S')"
+
+BOOKINGS_AS_DESCRIBED = _with(_RENAMED, _PARSED, _REPAIRED, "history AS (" + HOTEL_HISTORY + ")") + f"""
+SELECT r.*, version, hotel_name, country, city, address, latitude, longitude, geohash
+FROM repaired r JOIN history h ON r.hotel_id = h.hotel_id
+WHERE version = coalesce((SELECT max(version) FROM history v
+                          WHERE v.hotel_id = r.hotel_id AND CAST(v.valid_from AS TIMESTAMP) <= {_SEARCHED}), 1)"""
+
+_STAYS = """located_stays AS (
+  SELECT country, city, CAST(date_trunc('month', check_in) AS DATE) AS month, check_out - check_in AS nights, user_id,
+         check_in, date_time
+  FROM repaired JOIN reg USING (hotel_id) WHERE check_out - check_in BETWEEN 1 AND 30)"""
+
+STAY_TOTALS = _with(_DISTINCT, _PARSED, _REPAIRED, _MSGS, _DECODED, _HOTELS, _REGISTRY, _STAYS) + "".join(
+    f"""{union}
+SELECT '{level}' AS level, {country} AS country, {city} AS city, {month} AS month, count(*) AS stays,
+       CAST(sum(nights) AS BIGINT) AS nights, count(DISTINCT user_id) AS guests
+FROM located_stays GROUP BY {by}"""
+    for union, level, country, city, month, by in (
+        ("", "all", "NULL", "NULL", "NULL", "()"),
+        (" UNION ALL", "country", "country", "NULL", "NULL", "country"),
+        (" UNION ALL", "city", "country", "city", "NULL", "country, city"),
+        (" UNION ALL", "month", "NULL", "NULL", "month", "month"),
+        (" UNION ALL", "country_month", "country", "NULL", "month", "country, month"),
+        (" UNION ALL", "city_month", "country", "city", "month", "country, city, month"),
+    )
+)
+
+BOOKING_PACE = _with(_DISTINCT, _PARSED, _REPAIRED, _MSGS, _DECODED, _HOTELS, _REGISTRY, _STAYS) + f"""
+SELECT country, month, CAST(days_ahead AS INTEGER) AS days_ahead,
+       count(*) FILTER (check_in - CAST({_SEARCHED} AS DATE) >= days_ahead) AS booked, count(*) AS stays,
+       count(*) FILTER (check_in - CAST({_SEARCHED} AS DATE) >= days_ahead) / count(*) AS share
+FROM located_stays CROSS JOIN (SELECT unnest([0, 7, 14, 30, 60, 90, 180]) AS days_ahead)
+GROUP BY country, month, days_ahead"""
+
+GUEST_RETENTION = _with(_RENAMED, _PARSED, _REPAIRED, """visits AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', check_in) AS DATE) AS month
+  FROM repaired WHERE check_out - check_in BETWEEN 1 AND 30)""",
+"""cohorts AS (SELECT user_id, min(month) AS cohort_month FROM visits GROUP BY user_id)""",
+"""sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)""") + """
+SELECT *, guests / cohort_size AS share FROM (
+  SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, cohort_size,
+         (SELECT count(*) FROM visits v JOIN cohorts c USING (user_id)
+          WHERE v.month = m.month AND c.cohort_month = s.cohort_month) AS guests
+  FROM sizes s JOIN (SELECT DISTINCT month FROM visits) m ON month >= cohort_month)"""

@@ -7,6 +7,7 @@ import datetime as dt
 from staylens.functions.messages import decode_object
 from staylens.operators import bookings as B
 from staylens.operators import gaps as G
+from staylens.operators.hotels import hotel_message_quarantine
 from staylens.sources.sinks import read_report_csv, write_report_csv
 
 
@@ -42,3 +43,25 @@ def test_report_keeps_line_breaks_in_names(spark, tmp_path):
     report = spark.createDataFrame([("a\r\nb", 1), ("c\rd", 2), ("e\nf", 3)], "name string, n int")
     write_report_csv(report, f"{tmp_path}/report")
     assert sorted(read_report_csv(spark, f"{tmp_path}/report", report.schema).collect()) == sorted(report.collect())
+
+
+def test_text_after_an_object_makes_a_message_invalid(spark):
+    bad = ['{"Id":"7"},0] junk', '{"Id":"7"}] junk', '{"Id":"7"},0]', '{"Id":"7"} {"Id":"8"}', '{"Id":"7"}]', '{"Id":"7"},{"a":[0]}']
+    df = spark.createDataFrame([(t.encode(), 0, n, dt.datetime(2020, 1, 1)) for n, t in enumerate(bad)], "value binary, partition int, offset long, timestamp timestamp")
+    assert [r.id for r in decode_object(df, "value", {"Id": "id"}).collect()] == [None] * len(bad)
+    assert {r.reason for r in hotel_message_quarantine(df).collect()} == {"malformed"}
+
+
+def test_members_keep_their_own_text(spark):
+    texts = {
+        '{"Meta":{"Id":7},"Id":"7.0"}': "7.0",
+        '{"Meta":{"Id":5},"Id":7.10}': "7.10",
+        '{"Id":7.10,"Meta":[{"x":{"Id":7.100}}]}': "7.10",
+        '{"a}":"{\\"Id\\":7.100,","b":{"Id":1},"Id" : 7.10 }': "7.10",
+        '{"Name":"Id","b":{},"Id":1e2}': "1e2",
+        '{"b":{"Id":7},"Id":[1]}': "[1]",
+        '{"Id":"[x]{y}"}': "[x]{y}",
+        '{"b":{"Id":7}}': None,
+    }
+    df = spark.createDataFrame([(t.encode(), t) for t in texts], "value binary, text string")
+    assert {r.text: r.id for r in decode_object(df, "value", {"Id": "id"}, keep=("text",)).collect()} == texts
