@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LOOKAHEAD = 3
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 
+_LONG_SPACE = regex.compile(r"\p{White_Space}{100000}")
+
 
 @lru_cache(maxsize=2)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -42,6 +44,25 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def token_ids(bpe: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, without special tokens.
+
+    The tokenizer can't split texts with very long white space by itself, so
+    these are split here and each pre-token is encoded alone.
+    """
+    if _LONG_SPACE.search(text):
+        whole = _undivided(bpe)
+        return [i for match in _PRE_TOKEN.finditer(text) for i in whole.encode_ordinary(match[0])]
+    return bpe.encode_ordinary(text)
+
+
+@lru_cache(maxsize=1)
+def _undivided(bpe: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same tokenizer for single pre-tokens; only made where a text needs it."""
+    ranks = {bpe.decode_single_token_bytes(i): i for i in range(bpe.n_vocab)}
+    return tiktoken.Encoding("undivided", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
 def read_ranks(path: str) -> bytes:
     """The content of a rank file on the machine that starts the job; the file is bounded by its vocabulary."""
     with open(path, "rb") as f:
@@ -54,7 +75,7 @@ def encoder(ranks: bytes) -> Callable[..., Column]:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = encoding(ranks)
-        return pa.array([np.array(bpe.encode_ordinary(t.as_py() or ""), "<u4").tobytes() for t in texts], pa.binary())
+        return pa.array([np.array(token_ids(bpe, t.as_py() or ""), "<u4").tobytes() for t in texts], pa.binary())
 
     return encode
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from staylens.llm.byte_bpe import default_ranks, encoding
+from staylens.llm.byte_bpe import default_ranks, encoding, token_ids
 from staylens.llm.tables import read_table
 from staylens.session import saved_table, shared_folder
 
@@ -79,7 +79,7 @@ def pack_sequences(docs: DataFrame, ranks: bytes) -> DataFrame:
 
         for texts in batches:
             for text in texts.column(0):
-                rest = np.concatenate([rest, np.array([*bpe.encode_ordinary(text.as_py() or ""), END_OF_TEXT], "<u2")])
+                rest = np.concatenate([rest, np.array([*token_ids(bpe, text.as_py() or ""), END_OF_TEXT], "<u2")])
                 if len(rest) >= 64 * SEQUENCE_TOKENS:
                     whole = len(rest) // SEQUENCE_TOKENS * SEQUENCE_TOKENS
                     yield batch(rest[:whole])

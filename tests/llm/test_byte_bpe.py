@@ -41,6 +41,17 @@ def test_long_texts_are_really_cut(spark, ranks):
     assert len(B.text_cuts(texts, 100, 30).first().cuts) == 11
 
 
+def test_very_long_white_space(spark, ranks):
+    texts = ["it's" + " " * 2_000_000 + "so 12", "\n" * 150_000 + "a b", "a" + " " * 150_000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = B.encode_texts(docs, ranks).select("doc_id", "token_ids", B.decoder(ranks)("token_ids").alias("back")).collect()
+    assert {r.doc_id: bytes(r.back).decode() for r in rows} == dict(enumerate(texts))
+    bpe = B.encoding(ranks)
+    for r in rows:
+        if r.doc_id:  # short enough for the library
+            assert np.frombuffer(r.token_ids, "<u4").tolist() == bpe.encode_ordinary(texts[r.doc_id])
+
+
 def test_empty_table(spark, ranks):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert B.round_trip(docs, ranks).collect() == []
