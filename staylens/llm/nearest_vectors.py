@@ -170,10 +170,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     asked = vectors.where("is_query").select(F.col("vec_id").alias("asked_id"), "embedding")
     queries = saved_table(asked.groupBy("embedding").agg(F.min("asked_id").alias("query_id")), "queries")
     visits = _calibrated_visits(tree, queries, rows, k, recall)
+    sizes = {r.leaf: r["count"] for r in rows.groupBy("leaf").count().collect()}  # at most MOST_LEAVES rows
+
+    def visited_leaves(vector: np.ndarray) -> list[int]:
+        """As many leaves as calibrated, and more until they hold k rows besides the query's own."""
+        found, held = [], 0
+        for leaf in tree.best_first(vector):
+            if len(found) >= visits and held > k:
+                break
+            found.append(leaf)
+            held += sizes.get(leaf, 0)
+        return found
 
     def visited(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [[leaf for _, leaf in zip(range(visits), tree.best_first(v))] for v in _matrix(batch.embedding)]
+            found = [visited_leaves(v) for v in _matrix(batch.embedding)]
             yield batch.assign(leaf=found)[["query_id", "embedding", "leaf"]]
 
     parts = rows.groupBy("leaf").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts"))  # at most MOST_LEAVES rows

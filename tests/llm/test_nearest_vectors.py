@@ -40,6 +40,15 @@ def test_a_vector_is_not_its_own_neighbour(spark):
     assert {r.query_id: [(r.vec_id, r.score)] for r in found} == brute_force(rows, range(4), 1)
 
 
+def test_small_tables_give_all_neighbours(spark):
+    rng = np.random.default_rng(9)
+    for n in (2, 11, 49):
+        rows = [(i, rng.normal(size=3).round(1).tolist()) for i in range(n)]
+        found = V.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0).collect()
+        counts = {q: sum(r.query_id == q for r in found) for q in range(0, n, 5)}
+        assert set(counts.values()) == {min(10, n - 1)}
+
+
 def test_odd_vectors(spark):
     good = [(i, [float(i % 5), 1.0]) for i in range(40)] + [(100, [7.0, 7.0])]
     odd = [(50, None), (51, [0.0, 0.0]), (52, [None, 1.0]), (53, [float("nan"), 1.0]), (54, [float("inf"), 1.0]), (55, []), (56, [1.0])]
