@@ -31,7 +31,8 @@ CONTEXT_CHARS = 64
 
 MIN_INSTANCES = 3  # different tokens that a pattern must precede
 MIN_CONFIDENCE = 0.6  # share of a pattern's occurrences that must precede personal data
-ROUNDS = 3
+# Rounds end when they raise the summed scores by no more than this share.
+SETTLED = 1e-4
 # So many patterns, each of at most CONTEXT_CHARS characters, are sent to all tasks; more are joined by a shuffle.
 BROADCAST_PATTERNS = 500_000
 
@@ -115,7 +116,9 @@ def score_patterns(instances: DataFrame, texts: DataFrame) -> DataFrame:
 
     A pattern's confidence is the share of all its occurrences in ``texts``
     that precede personal data, each counted by its token's score. A token's
-    score is the confidence of its best pattern; seeds have 1.
+    score is the confidence of its best pattern; seeds have 1. Each round can make
+    further patterns confident, which lead to further tokens; rounds go on
+    until the scores settle.
     """
     edges = saved_table(
         instances.where("pattern is not null").groupBy("pattern", "token").agg(F.count("*").alias("n"), F.max("is_seed").alias("is_seed")),
@@ -126,15 +129,21 @@ def score_patterns(instances: DataFrame, texts: DataFrame) -> DataFrame:
         frequent = F.broadcast(frequent)
     words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
     totals = saved_table(words.join(frequent, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("total")), "pattern-totals")
-    edges = edges.join(totals, "pattern")
-    scored = edges.withColumn("score", F.col("is_seed").cast("double"))
-    for _ in range(ROUNDS):
+    edges = saved_table(edges.join(totals, "pattern"), "counted-patterns")
+    scored, before = edges.withColumn("score", F.col("is_seed").cast("double")), 0.0
+    while True:
         confidence = scored.groupBy("pattern").agg(F.least(F.lit(1.0), F.sum(F.col("n") * F.col("score")) / F.max("total")).alias("confidence"))
         best = (
             edges.join(confidence.where(F.col("confidence") >= MIN_CONFIDENCE), "pattern")
             .groupBy("token").agg(F.max("confidence").alias("best"))
         )
         scored = edges.join(best, "token", "left").withColumn("score", F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best")
+        # Scores only rise. A round without a new token and hardly higher scores is the last.
+        scored = saved_table(scored, "scored-patterns")
+        reached = scored.agg(F.sum("score") + F.count_if(F.col("score") > 0)).first()[0] or 0.0
+        if reached <= before * (1 + SETTLED):
+            break
+        before = reached
     return scored.where(~F.col("is_seed") & (F.col("score") > 0)).groupBy("token").agg(F.max("score").alias("score"))
 
 

@@ -56,5 +56,17 @@ def test_context_leads_to_unseen_identifiers(spark):
     assert rows[0].clean == "Member: [EMAIL] said hello to the crowd"
 
 
+def test_a_chain_of_contexts_is_followed_to_its_end(spark):
+    # Made-up identifiers: those of a level follow the word of their own and, once each, that of the level before.
+    words = ["anna", "bob", "carl", "dora", "emil", "fritz"]
+    texts = [f"anna user{i}@example.org went" for i in range(90)]
+    for level in range(1, 6):
+        for i in range(3):
+            texts += [f"{words[level - 1]} id-{level}000{i} went"] + [f"{words[level]} id-{level}000{i} went"] * 30
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = P.find_personal_data(docs).collect()
+    assert len(rows) == len(texts) and all(len(r.spans) == 1 for r in rows)
+
+
 def test_empty_table(spark):
     assert P.find_personal_data(spark.createDataFrame([], "doc_id int, text string")).collect() == []
