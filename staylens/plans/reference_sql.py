@@ -668,3 +668,23 @@ SELECT *, guests / cohort_size AS share FROM (
          (SELECT count(*) FROM visits v JOIN cohorts c USING (user_id)
           WHERE v.month = m.month AND c.cohort_month = s.cohort_month) AS guests
   FROM sizes s JOIN (SELECT DISTINCT month FROM visits) m ON month >= cohort_month)"""
+
+GUEST_SEARCH_SESSIONS_STREAM = _with(
+    _DISTINCT,
+    f"""searches AS (SELECT user_id, srch_destination_id, {_SEARCHED} AS t FROM renamed WHERE {_SEARCHED} IS NOT NULL)""",
+    """breaks AS (
+  SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM searches WINDOW w AS (PARTITION BY user_id ORDER BY t))""",
+    """numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY t RANGE UNBOUNDED PRECEDING) AS no FROM breaks)""",
+) + """
+SELECT user_id, strftime(min(t), '%Y-%m-%d %H:%M:%S') AS session_start, strftime(max(t), '%Y-%m-%d %H:%M:%S') AS session_end,
+       count(*) AS searches, count(DISTINCT srch_destination_id) AS destinations
+FROM numbered GROUP BY user_id, no"""
+
+ARRIVAL_WEATHER_STREAM = _with(
+    _DISTINCT, _PARSED, _REPAIRED, _MSGS, _DECODED, _HOTELS, _REGISTRY, "cell_days AS (" + WEATHER_TOPIC_DAILY_CELLS + ")"
+) + """
+SELECT booking_id, hotel_id, check_in, geohash, temp_c
+FROM repaired JOIN reg USING (hotel_id) JOIN cell_days USING (geohash)
+WHERE weather_date = strftime(check_in, '%Y-%m-%d') AND temp_c IS NOT NULL"""

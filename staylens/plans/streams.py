@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from staylens.operators.hotels import hotel_registry
 from staylens.plans import cleanup, stays, tables as T
 from staylens.session import shared_folder
 from staylens.sources.readers import read_bookings_stream, read_topic_stream, table_path
-from staylens.streaming import jobs
+from staylens.streaming import arrivals, jobs, sessions
 from staylens.streaming.tables import BATCH_COL, latest_per_key, latest_version, run_to_end
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -100,3 +101,16 @@ def stay_statistics_incremental(spark: SparkSession, folder: str) -> DataFrame:
     report = lambda counts: stays.report_from_counts(counts, T.hotels(spark, folder), T.readings(spark, folder))
     out = _run(spark, "stay-report", jobs.start_stay_report, _bookings(spark, folder), report)
     return latest_version(spark, f"{out}/report")
+
+
+def guest_search_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each guest's searches grouped into sessions from the booking stream."""
+    out = _run(spark, "search-sessions", sessions.start_search_sessions, _bookings(spark, folder))
+    return sessions.current_sessions(spark, out)
+
+
+def arrival_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booking with the temperature on arrival, from the booking and weather streams."""
+    registry = hotel_registry(T.hotel_topic(spark, folder))
+    out = _run(spark, "arrival-weather", arrivals.start_arrival_weather, _bookings(spark, folder), _topic(spark, folder, "weather_topic"), registry)
+    return arrivals.current_arrivals(spark, out)

@@ -21,6 +21,7 @@ from staylens.operators.bookings import repaired_bookings
 from staylens.operators.gaps import IDLE_LOWER, IDLE_UPPER, exclude_invalid_hotels, find_invalid_hotels, idle_days
 from staylens.operators.hotels import enrich_with_hotels, hotel_registry
 from staylens.schemas import HOTEL_DETAIL_COLUMNS
+from staylens.session import path_exists
 from staylens.sources.messages import decode_hotel_messages, decode_weather_messages, hotels_by_id
 from staylens.streaming.tables import BATCH_COL, latest_per_key, write_batch
 
@@ -110,7 +111,7 @@ def start_hotel_registry(topic_stream: DataFrame, sink: str, checkpoint: str, tr
 
 def _previous_version(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
     """Rows of the latest version written before ``batch_id`` (empty at first)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
     older = df.where(F.col(BATCH_COL) < batch_id)
@@ -118,14 +119,6 @@ def _previous_version(spark: SparkSession, path: str, batch_id: int, schema) ->
     return older.where(F.col(BATCH_COL) == top).drop(BATCH_COL).select(*schema.fieldNames())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists in its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # --- booking stream ---------------------------------------------------------------
 
 
@@ -178,7 +171,7 @@ def start_booking_dedup(bookings_stream: DataFrame, sink: str, checkpoint: str,
         with_id = batch.withColumn("_row", F.monotonically_increasing_id()).where(F.col("booking_id").isNotNull())
         first = Window.partitionBy("booking_id").orderBy("_file_time", "_file", "_block", "_row")
         firsts = with_id.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
-        if _exists(spark, sink):
+        if path_exists(spark, sink):
             seen = spark.read.parquet(sink).where(F.col(BATCH_COL) < batch_id).select("booking_id")
             firsts = firsts.join(seen, "booking_id", "left_anti")
         out = firsts.select(*columns).unionByName(batch.where(F.col("booking_id").isNull()).select(*columns))
