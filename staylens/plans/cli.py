@@ -30,7 +30,14 @@ from pyspark.sql import SparkSession
 from staylens.schemas import RAW_BOOKING_SCHEMA
 from staylens.session import build_session
 from staylens.sources.messages import hotels_by_id
-from staylens.sources.readers import read_bookings, read_bookings_stream, read_topic, read_weather
+from staylens.sources.readers import (
+    read_bookings,
+    read_bookings_stream,
+    read_topic,
+    read_topic_stream,
+    read_weather,
+    read_weather_stream,
+)
 from staylens.sources.sinks import write_report_csv
 
 BATCH_JOBS = ("booking_cleanup", "stay_statistics")
@@ -53,10 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def _hotel_topic(spark: SparkSession, args):
+def _hotel_topic(spark: SparkSession, args, read=read_topic):
     if args.kafka_servers:
-        return read_topic(spark, topic=args.hotel_topic, bootstrap_servers=args.kafka_servers)
-    return read_topic(spark, dump_path=args.hotel_dump)
+        return read(spark, topic=args.hotel_topic, bootstrap_servers=args.kafka_servers)
+    return read(spark, dump_path=args.hotel_dump)
 
 
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -90,8 +97,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
             from staylens.plans.stays import report_from_counts
 
             q = jobs.start_stay_report(
-                stream,
-                lambda counts: report_from_counts(counts, hotels_by_id(_hotel_topic(spark, args)), read_weather(spark, args.weather)),
+                stream, _hotel_topic(spark, args, read_topic_stream), read_weather_stream(spark, args.weather), report_from_counts,
                 args.output, args.checkpoint, trigger,
             )
         elif args.job == "invalid_hotels_stream":

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from staylens.operators.hotels import hotel_registry
 from staylens.plans import cleanup, stays, tables as T
 from staylens.session import shared_folder
-from staylens.sources.readers import read_bookings_stream, read_topic_stream, table_path
+from staylens.sources.readers import read_bookings_stream, read_topic_stream, read_weather_stream, table_path
 from staylens.streaming import arrivals, jobs, sessions
 from staylens.streaming.tables import BATCH_COL, latest_per_key, latest_version, run_to_end
 
@@ -97,9 +97,10 @@ def booking_cleanup_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stay_statistics_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The stay report kept current from the booking stream."""
-    report = lambda counts: stays.report_from_counts(counts, T.hotels(spark, folder), T.readings(spark, folder))
-    out = _run(spark, "stay-report", jobs.start_stay_report, _bookings(spark, folder), report)
+    """The stay report kept current from the booking, hotel and weather streams."""
+    readings = read_weather_stream(spark, table_path(folder, "weather_readings") + "*")
+    hotels = _topic(spark, folder, "hotel_topic")
+    out = _run(spark, "stay-report", jobs.start_stay_report, _bookings(spark, folder), hotels, readings, stays.report_from_counts)
     return latest_version(spark, f"{out}/report")
 
 

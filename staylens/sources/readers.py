@@ -129,3 +129,9 @@ def read_weather(spark: SparkSession, path: str, precision: int = 4) -> DataFram
         cols.append(c.alias(WEATHER_RENAMES.get(f.name, f.name)))
     df = raw.select(cols)
     return df.withColumn("geohash", geohash("lat", "lng", precision))
+
+
+def read_weather_stream(spark: SparkSession, path: str, precision: int = 4) -> DataFrame:
+    """Weather reading files as a stream of arriving files, with the columns of :func:`read_weather`."""
+    raw = spark.readStream.schema(RAW_WEATHER_SCHEMA).parquet(path)
+    return raw.withColumnsRenamed(WEATHER_RENAMES).withColumn("geohash", geohash("lat", "lng", precision))

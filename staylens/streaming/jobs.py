@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.functions import stays as S
 from staylens.functions.dates import year_label
 from staylens.operators.bookings import repaired_bookings
 from staylens.operators.gaps import IDLE_LOWER, IDLE_UPPER, exclude_invalid_hotels, find_invalid_hotels, idle_days
@@ -23,7 +24,7 @@ from staylens.operators.hotels import enrich_with_hotels, hotel_registry
 from staylens.schemas import HOTEL_DETAIL_COLUMNS
 from staylens.session import path_exists
 from staylens.sources.messages import decode_hotel_messages, decode_weather_messages, hotels_by_id
-from staylens.streaming.tables import BATCH_COL, latest_per_key, write_batch
+from staylens.streaming.tables import BATCH_COL, write_batch
 
 # How late, in event time, a row may arrive and still count.
 # A row exactly as late as the watermark is dropped, so the 60 days that count need one more.
@@ -211,15 +212,13 @@ def start_invalid_hotels(
     return _start(bookings_stream, checkpoint, trigger, update)
 
 
-def stay_counts(bookings_stream: DataFrame) -> DataFrame:
-    """Update-mode counts of report-eligible bookings per (hotel, stay class, children flag).
+def stay_counts(bookings: DataFrame) -> DataFrame:
+    """Counts of report-eligible bookings per (hotel, stay class, children flag).
 
-    Eligible rows have a booking id, a hotel and one night or more. The state
-    holds at most ten rows per hotel, whatever the booking volume.
+    Eligible rows have a booking id, a hotel and one night or more. There are
+    at most ten counts for each hotel, whatever the booking volume.
     """
-    from staylens.functions import stays as S
-
-    rows = repaired_bookings(bookings_stream).where(
+    rows = repaired_bookings(bookings).where(
         F.col("booking_id").isNotNull() & F.col("hotel_id").isNotNull() & (S.nights() >= 1)
     )
     return rows.groupBy(
@@ -230,23 +229,42 @@ def stay_counts(bookings_stream: DataFrame) -> DataFrame:
 
 
 def start_stay_report(
-    bookings_stream: DataFrame, report: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str, trigger: dict
+    bookings_stream: DataFrame,
+    hotel_stream: DataFrame,
+    weather_stream: DataFrame,
+    report: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    sink: str,
+    checkpoint: str,
+    trigger: dict,
 ) -> StreamingQuery:
-    """Keep the stay report current as bookings arrive.
+    """Keep the stay report current as bookings, hotel messages and weather readings arrive.
 
-    Each batch appends the stay-class counts it changed to ``sink/counts``.
-    ``report`` makes the report from the counts as they stand, and from hotels
-    and weather as it finds them; each batch writes it as the next version of
-    ``sink/report``. Its work follows the number of hotels, not of bookings.
+    One query reads the three streams, so that whatever arrives leads to the
+    next version of ``sink/report``. Each batch adds its stay-class counts, its
+    decoded messages and its readings to tables of their own; ``report`` makes
+    the report from all counts, hotels and readings so far. Bookings themselves
+    are never read again.
     """
-    counts_path, report_path = f"{sink.rstrip('/')}/counts", f"{sink.rstrip('/')}/report"
+    streams = {"booking": bookings_stream, "message": hotel_stream, "reading": weather_stream}
+    rows = None
+    for name, stream in streams.items():
+        side = stream.select(F.struct("*").alias(name))
+        rows = side if rows is None else rows.unionByName(side, allowMissingColumns=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, counts_path, batch_id)
-        changes = batch.sparkSession.read.parquet(counts_path).where(F.col(BATCH_COL) <= batch_id)
-        write_batch(report(latest_per_key(changes, ["hotel_id", "stay_type", "with_children"])), report_path, batch_id)
-
-    return _start(stay_counts(bookings_stream), checkpoint, trigger, update, outputMode="update")
+        batch.persist()
+        bookings, messages, readings = (batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams)
+        tables = []
+        for name, new in (("counts", stay_counts(bookings)), ("hotels", hotels_by_id(messages)), ("readings", readings)):
+            path = f"{sink.rstrip('/')}/{name}"
+            write_batch(new, path, batch_id)
+            tables.append(batch.sparkSession.read.parquet(path).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL))
+        batch.unpersist()
+        counts, hotels, weather = tables
+        counts = counts.groupBy("hotel_id", "stay_type", "with_children").agg(F.sum("rows").alias("rows"))
+        write_batch(report(counts, hotels, weather), f"{sink.rstrip('/')}/report", batch_id)
+
+    return _start(rows, checkpoint, trigger, update)
 
 
 def start_booking_cleanup_incremental(

@@ -37,8 +37,8 @@ def test_streaming_job_once(spark, data_dir, tmp_path):
 
 def test_stay_report_stream_once(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
-    cli.run(["stay_statistics_incremental", "--bookings", f"{folder}/bookings.parquet*", "--hotel-dump", f"{folder}/hotel_topic.parquet",
-             "--weather", f"{folder}/weather_readings.parquet", "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/ck", "--once"], spark)
+    cli.run(["stay_statistics_incremental", "--bookings", f"{folder}/bookings.parquet*", "--hotel-dump", f"{folder}/hotel_topic.parquet*",
+             "--weather", f"{folder}/weather_readings.parquet*", "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/ck", "--once"], spark)
     from staylens.streaming.tables import latest_version
 
     got = rows_of(latest_version(spark, f"{tmp_path}/out/report").collect())

@@ -11,7 +11,7 @@ from rowcompare import diff_rows, rows_of
 from staylens.operators.bookings import repaired_bookings
 from staylens.operators.gaps import find_invalid_hotels
 from staylens.plans import cleanup, queries as Q, stays, streams, tables as T
-from staylens.sources.readers import AVRO_FORMAT, read_bookings_stream, read_topic_stream
+from staylens.sources.readers import AVRO_FORMAT, read_bookings_stream, read_topic_stream, read_weather_stream
 from staylens.streaming import jobs
 from staylens.streaming.tables import BATCH_COL, latest_per_key, latest_version
 
@@ -122,11 +122,24 @@ def test_daily_search_counts_stream(spark, small, tmp_path):
 
 
 def test_stay_report_stream(spark, small, tmp_path):
-    arrivals = _arrivals(spark, f"{small}/bookings.parquet", tmp_path, 3)
-    folder, sink = f"{tmp_path}/in", f"{tmp_path}/out"
-    _feed(spark, jobs.start_stay_report, lambda: read_bookings_stream(spark, folder), arrivals, folder, sink,
-          f"{tmp_path}/ck", lambda counts: stays.report_from_counts(counts, T.hotels(spark, small), T.readings(spark, small)))
-    _same(latest_version(spark, f"{sink}/report"), Q.stay_statistics(spark, small))
+    """Bookings, hotels and weather arrive in turns; each changes the report by itself."""
+    sides = {name: f"{tmp_path}/{name}-in" for name in ("bookings", "hotel_topic", "weather_readings")}
+    arrivals = {name: _arrivals(spark, f"{small}/{name}.parquet", f"{tmp_path}/{name}", 2) for name in sides}
+    for folder in sides.values():
+        os.makedirs(folder)
+    sizes = []
+    for name, part in (("bookings", 0), ("hotel_topic", 0), ("bookings", 1), ("weather_readings", 0), ("weather_readings", 1), ("hotel_topic", 1)):
+        for file in os.listdir(arrivals[name][part]):
+            if file.endswith(".parquet"):
+                os.link(f"{arrivals[name][part]}/{file}", f"{sides[name]}/{part}-{file}")
+        query = jobs.start_stay_report(
+            read_bookings_stream(spark, sides["bookings"]), read_topic_stream(spark, dump_path=sides["hotel_topic"]),
+            read_weather_stream(spark, sides["weather_readings"]), stays.report_from_counts, f"{tmp_path}/out", f"{tmp_path}/ck", AVAILABLE_NOW,
+        )
+        query.awaitTermination()
+        sizes.append(latest_version(spark, f"{tmp_path}/out/report").count())
+    assert sizes[:3] == [0, 0, 0] and 0 < sizes[3] < sizes[5]
+    _same(latest_version(spark, f"{tmp_path}/out/report"), Q.stay_statistics(spark, small))
 
 
 def test_topic_streams(spark, small, tmp_path):
