@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import stays as S
 from staylens.operators.gaps import IDLE_LOWER, IDLE_UPPER, check_in_groups
+from staylens.session import saved_table
 
 # Share of bookings held out for measuring prediction accuracy (by booking id hash).
 HOLDOUT_SHARE = 0.2
@@ -53,12 +54,12 @@ def search_features(repaired: DataFrame) -> DataFrame:
 
 def stay_length_model() -> Pipeline:
     """Multinomial logistic regression over indexed and one-hot search features."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORY_FEATURES]
+    texts = [*CATEGORY_FEATURES, "stay_type"]
+    indexer = StringIndexer(inputCols=texts, outputCols=[f"{c}_ix" for c in texts], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORY_FEATURES], outputCols=[f"{c}_oh" for c in CATEGORY_FEATURES])
-    label = StringIndexer(inputCol="stay_type", outputCol="label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES) + [f"{c}_oh" for c in CATEGORY_FEATURES], outputCol="features")
-    lr = LogisticRegression(maxIter=20, regParam=0.01, family="multinomial")
-    return Pipeline(stages=[*indexers, encoder, label, assembler, lr])
+    lr = LogisticRegression(labelCol="stay_type_ix", maxIter=20, regParam=0.01, family="multinomial")
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def predict_stay_length(repaired: DataFrame) -> DataFrame:
@@ -67,9 +68,9 @@ def predict_stay_length(repaired: DataFrame) -> DataFrame:
     Returns booking_id, stay_type (actual), predicted_stay_type and the
     predicted class's probability, for the held-out rows.
     """
-    feats = search_features(repaired)
+    feats = saved_table(search_features(repaired), "search-features")  # fitting reads them many times
     model = stay_length_model().fit(feats.where(~F.col("held_out")))
-    labels = model.stages[-3].labels
+    labels = model.stages[0].labelsArray[-1]
     scored = model.transform(feats.where(F.col("held_out")))
     names = F.array(*[F.lit(x) for x in labels])
     return scored.select(
@@ -115,6 +116,7 @@ def score_hotels(repaired: DataFrame) -> DataFrame:
         F.log1p(F.coalesce("max_gap", F.lit(0))).alias("f_max_gap"),
         (F.col("band_gaps") / F.greatest(F.col("dates") - 1, F.lit(1))).alias("f_band_share"),
     )
+    logged = saved_table(logged, "hotel-features")
     names = ["f_volume", "f_mean_gap", "f_spread", "f_max_gap", "f_band_share"]
     z = []
     for c in names:

@@ -431,7 +431,9 @@ def approx_distinct_guests_by_hotel(spark: SparkSession, folder: str) -> DataFra
 
 def approx_nights_quantiles_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Median and 90th percentile of nights per city among clean bookings."""
-    clean = booking_cleanup(spark, folder).select("country", "city", S.nights().alias("nights"))
+    rows = B.repaired_bookings(T.bookings(spark, folder)).select("hotel_id", "check_in", "check_out")
+    kept = G.exclude_invalid_hotels(rows, G.find_invalid_hotels(rows))
+    clean = H.enrich_with_hotels(kept, T.hotels(spark, folder)).select("country", "city", S.nights().alias("nights"))
     return approx.nights_quantiles_by_city(clean)
 
 
