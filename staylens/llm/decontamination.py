@@ -9,8 +9,10 @@ confirms the occurrence.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,45 +60,72 @@ def word_pieces(text: str, keep: int) -> Iterator[tuple[int, list[bytes]]]:
 
 
 class WordMatcher:
-    """Wu-Manber tables for patterns of one length, which map to item ids."""
+    """Wu-Manber tables for all runs of ``length`` words of some passages (item, words joined by spaces).
 
-    def __init__(self, patterns: dict[tuple[bytes, ...], set[str]], length: int):
+    ``shifts`` tells by the hash of two words how far the search may skip.
+    Words that collide there share the smaller shift, so no pattern is missed.
+    Patterns are places in the text of all passages, in buckets by the hash of
+    their last two words, and sorted there by the hash of all their words.
+    """
+
+    def __init__(self, passages: list[tuple[str, bytes]], length: int):
         self.length = length
-        self.block = min(2, length)
-        self.default = length - self.block + 1
-        self.shifts: dict[tuple[bytes, ...], int] = {}
-        self.endings: dict[tuple[bytes, ...], dict] = {}
-        for pattern, items in patterns.items():
-            for end in range(self.block, length + 1):
-                block = pattern[end - self.block:end]
-                self.shifts[block] = min(length - end, self.shifts.get(block, self.default))
-            self.endings.setdefault(pattern[-self.block:], {})[pattern] = items
+        self.items = [item for item, _ in passages]
+        self.text = b" ".join(text for _, text in passages)
+        words = np.fromiter((hash(word) for _, text in passages for word in text.split()), np.int64)
+        owners = np.repeat(np.arange(len(passages), dtype=np.uint32), [text.count(b" ") + 1 for _, text in passages])
+        first = np.flatnonzero(owners[:len(owners) - length + 1] == owners[length - 1:])
+        self.mask = (2 << len(first).bit_length()) - 1
+        block = min(2, length)
+        slots = (words if block == 1 else words[:-1] >> 1 ^ words[1:]) & self.mask
+        shifts = np.full(self.mask + 1, length - block + 1, np.uint8)
+        for end in range(block, length + 1):  # the smallest shift is written last
+            shifts[slots[first + end - block]] = length - end
+        self.shifts = shifts.tobytes()
+
+        slots = slots[first + length - block]
+        ends = np.append(np.flatnonzero(np.frombuffer(self.text, np.uint8) == 32), len(self.text)).astype(np.uint32)
+        starts = np.append(0, ends[:-1] + 1).astype(np.uint32)[first]
+        hashes = np.fromiter((hash(self.text[s:e]) for s, e in zip(starts, ends[first + length - 1], strict=True)), np.int64, len(first))
+        order = np.lexsort((hashes, slots))
+        self.buckets = memoryview(np.cumsum(np.bincount(slots + 1, minlength=self.mask + 2), dtype=np.uint32))
+        self.hashes, self.starts, self.owners = (memoryview(a[order]) for a in (hashes, starts, owners[first]))
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """The start and the items of every occurrence."""
-        length, block, default, shifts = self.length, self.block, self.default, self.shifts
+        length, shifts, mask = self.length, self.shifts, self.mask
         end, n = length, len(words)
         while end <= n:
-            ending = tuple(words[end - block:end])
-            shift = shifts.get(ending, default)
+            slot = hash(words[end - 1]) if length == 1 else hash(words[end - 2]) >> 1 ^ hash(words[end - 1])
+            shift = shifts[slot & mask]
             if shift:
                 end += shift
                 continue
-            items = self.endings[ending].get(tuple(words[end - length:end]))
+            items = self._items_of(b" ".join(words[end - length:end]), slot & mask)
             if items:
                 yield end - length, items
             end += 1
 
+    def _items_of(self, window: bytes, slot: int) -> set[str]:
+        """The items that have exactly these words, among the patterns of a bucket."""
+        items, wanted, high = set(), hash(window), self.buckets[slot + 1]
+        at = bisect_left(self.hashes, wanted, self.buckets[slot], high)
+        while at < high and self.hashes[at] == wanted:
+            start = self.starts[at]
+            if self.text.startswith(window, start) and self.text[start + len(window):start + len(window) + 1] in (b" ", b""):
+                items.add(self.items[self.owners[at]])
+            at += 1
+        return items
+
 
 def build_matchers(items: list[tuple[str, str]]) -> list[WordMatcher]:
     """One matcher for each length of pattern that the items have."""
-    patterns: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
+    passages: dict[int, list[tuple[str, bytes]]] = {}
     for item, text in items:
         words = words_of(text)
-        length = min(WINDOW, len(words))
-        for i in range(len(words) - length + 1) if words else ():
-            patterns.setdefault(length, {}).setdefault(tuple(words[i:i + length]), set()).add(item)
-    return [WordMatcher(p, length) for length, p in sorted(patterns.items())]
+        if words:
+            passages.setdefault(min(WINDOW, len(words)), []).append((item, b" ".join(words)))
+    return [WordMatcher(p, length) for length, p in sorted(passages.items())]
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
