@@ -2,6 +2,10 @@
 
 ``run`` applies the stages to the table ``documents`` of a folder. Each stage
 gets what the one before it kept, as a table written to the shared folder.
+
+Empty tables go through all stages. Documents without a text, or without a
+letter in it, have no language and leave in the first stage. Of documents with
+equal texts one stays, whatever their ids.
 """
 
 from __future__ import annotations
@@ -15,8 +19,14 @@ from staylens.session import saved_table
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language can't be told, and fills in missing languages."""
-    found = language.identify_languages(docs, language.train_dictionaries(docs))
+    """Drops documents whose language can't be told, and fills in missing languages.
+
+    Without a single labelled text there is nothing to learn from, and all documents stay as they are.
+    """
+    dictionaries = language.train_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    found = language.identify_languages(docs, dictionaries)
     return found.where(~F.col("rejected")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
