@@ -10,14 +10,13 @@ resumes from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from staylens.operators.hotels import hotel_registry
-from staylens.plans import cleanup, stays, tables as T
+from staylens.plans import stays, tables as T
 from staylens.session import shared_folder
 from staylens.sources.readers import read_bookings_stream, read_topic_stream, read_weather_stream, table_path
 from staylens.streaming import arrivals, jobs, sessions
-from staylens.streaming.tables import BATCH_COL, latest_per_key, latest_version, run_to_end
+from staylens.streaming.tables import BATCH_COL, current_buckets, latest_per_key, latest_version, run_to_end
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -63,7 +62,7 @@ def weather_topic_daily_cells(spark: SparkSession, folder: str) -> DataFrame:
 def hotel_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current hotel table upserted from the hotel topic."""
     out = _run(spark, "hotel-registry", jobs.start_hotel_registry, _topic(spark, folder, "hotel_topic"))
-    return latest_version(spark, out).drop("partition", "offset")
+    return current_buckets(spark, out).drop("partition", "offset")
 
 
 def daily_search_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +80,7 @@ def booking_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
 def invalid_hotels_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The invalid-hotel table kept current from the booking stream."""
     out = _run(spark, "invalid-hotels", jobs.start_invalid_hotels, _bookings(spark, folder))
-    return latest_version(spark, f"{out}/invalid")
+    return current_buckets(spark, f"{out}/invalid")
 
 
 def booking_cleanup_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,10 +89,7 @@ def booking_cleanup_incremental(spark: SparkSession, folder: str) -> DataFrame:
         spark, "clean-incremental", jobs.start_booking_cleanup_incremental, _bookings(spark, folder),
         lambda s: T.hotel_topic(s, folder),
     )
-    data = cleanup.clean_bookings(T.bookings(spark, folder), T.hotels(spark, folder)).schema
-    fields = [f for f in data.fields if f.name != "year"]
-    schema = StructType(fields + [StructField("bucket", IntegerType()), StructField("year", StringType())])
-    return spark.read.schema(schema).option("basePath", f"{out}/clean").parquet(f"{out}/clean").drop("bucket")
+    return current_buckets(spark, f"{out}/clean")
 
 
 def stay_statistics_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from staylens.functions import stays as S
 from staylens.functions.dates import year_label
@@ -24,7 +25,16 @@ from staylens.operators.hotels import enrich_with_hotels, hotel_registry
 from staylens.schemas import HOTEL_DETAIL_COLUMNS
 from staylens.session import path_exists
 from staylens.sources.messages import decode_hotel_messages, decode_weather_messages, hotels_by_id
-from staylens.streaming.tables import BATCH_COL, write_batch
+from staylens.streaming.tables import (
+    BATCH_COL,
+    BUCKET_COL,
+    BUCKETS,
+    bucket_of,
+    buckets_before,
+    touched_buckets,
+    write_batch,
+    write_buckets,
+)
 
 # How late, in event time, a row may arrive and still count.
 # A row exactly as late as the watermark is dropped, so the 60 days that count need one more.
@@ -32,8 +42,6 @@ SEARCH_LATENESS = "61 days"
 # Reading dates may trail message time by 60 days; one more day covers the
 # reading day itself.
 WEATHER_LATENESS = "61 days"
-# Hash buckets of hotel ids in the incremental clean table.
-CLEAN_BUCKETS = 16
 
 
 def _start(stream: DataFrame, checkpoint: str, trigger: dict, sink: Callable | None = None, **kw) -> StreamingQuery:
@@ -89,37 +97,28 @@ def start_weather_daily_cells(topic_stream: DataFrame, sink: str, checkpoint: st
 
 
 def start_hotel_registry(topic_stream: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Upsert hotel messages into a hotel table keyed by hotel id.
+    """Upsert hotel messages into a bucketed hotel table keyed by hotel id.
 
-    Each batch merges its latest message per id with the previous version of
-    the table and writes the next version. Merging keeps the greatest
-    (timestamp, partition, offset), so re-applying messages changes nothing.
+    Each batch merges its latest message per id with the buckets that these
+    ids are in. Merging keeps the greatest (timestamp, partition, offset), so
+    re-applying messages changes nothing. ``current_buckets`` reads the table.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = hotel_registry(batch, keep_position=True)
-        previous = _previous_version(spark, sink, batch_id, fresh.schema)
-        both = previous.unionByName(fresh)
+        fresh = hotel_registry(batch, keep_position=True).persist()
+        touched = touched_buckets(fresh.select(bucket_of("hotel_id")))
+        previous = buckets_before(batch.sparkSession, sink, batch_id, touched)
+        both = fresh if previous is None else previous.unionByName(fresh)
         order = F.struct("updated_at", "partition", "offset")
         merged = both.groupBy("hotel_id").agg(
             F.max_by(F.struct(*HOTEL_DETAIL_COLUMNS, "updated_at", "partition", "offset"), order).alias("m")
-        ).select("hotel_id", "m.*")
-        write_batch(merged, sink, batch_id)
+        ).select("hotel_id", "m.*", bucket_of("hotel_id"))
+        write_buckets(merged, sink, batch_id, touched)
+        fresh.unpersist()
 
     return _start(topic_stream, checkpoint, trigger, merge)
 
 
-def _previous_version(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
-    """Rows of the latest version written before ``batch_id`` (empty at first)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    older = df.where(F.col(BATCH_COL) < batch_id)
-    top = older.select(F.max(BATCH_COL)).scalar()
-    return older.where(F.col(BATCH_COL) == top).drop(BATCH_COL).select(*schema.fieldNames())
-
-
 # --- booking stream ---------------------------------------------------------------
 
 
@@ -186,28 +185,30 @@ def start_invalid_hotels(
 ) -> StreamingQuery:
     """Keep the invalid-hotel table current as bookings arrive, in any order.
 
-    Each batch appends its (hotel, check-in) row counts to ``sink/groups``;
-    the invalid set is then recomputed from all groups, which stay small (one
-    row per hotel and date), and written as the next version of
-    ``sink/invalid``. A late booking can split a gap either way.
+    ``sink/groups`` has the number of rows of each hotel and check-in date,
+    ``sink/invalid`` the invalid hotels; both are bucketed by hotel. Each batch
+    adds its rows to the groups of the buckets it touches and decides anew on
+    the hotels in them. A late booking can split a gap either way.
     """
     groups_path = f"{sink.rstrip('/')}/groups"
     invalid_path = f"{sink.rstrip('/')}/invalid"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        repaired = repaired_bookings(batch)
-        counts = repaired.groupBy("hotel_id", "check_in").agg(F.count(F.lit(1)).alias("rows"))
-        write_batch(counts, groups_path, batch_id)
-        all_groups = spark.read.parquet(groups_path).where(F.col(BATCH_COL) <= batch_id)
-        expanded = all_groups.groupBy("hotel_id", "check_in").agg(F.sum("rows").alias("rows"))
+        counts = repaired_bookings(batch).groupBy("hotel_id", "check_in").agg(F.count(F.lit(1)).alias("rows")).persist()
+        touched = touched_buckets(counts.select(bucket_of("hotel_id")))
+        previous = buckets_before(spark, groups_path, batch_id, touched)
+        every = counts if previous is None else previous.unionByName(counts)
+        groups = every.groupBy("hotel_id", "check_in").agg(F.sum("rows").alias("rows")).withColumn(BUCKET_COL, bucket_of("hotel_id"))
+        write_buckets(groups, groups_path, batch_id, touched)
+        counts.unpersist()
         # Re-expand each group to two rows at most: enough to keep its date and
         # whether it holds a same-day repeat (gap 0).
-        rows = expanded.select(
+        rows = buckets_before(spark, groups_path, batch_id + 1, touched).select(
             "hotel_id", "check_in", F.explode(F.sequence(F.lit(1), F.least(F.col("rows"), F.lit(2)))).alias("_k")
         ).drop("_k")
-        invalid = find_invalid_hotels(rows, lower, upper)
-        write_batch(invalid, invalid_path, batch_id)
+        invalid = find_invalid_hotels(rows, lower, upper).withColumn(BUCKET_COL, bucket_of("hotel_id"))
+        write_buckets(invalid, invalid_path, batch_id, touched)
 
     return _start(bookings_stream, checkpoint, trigger, update)
 
@@ -273,35 +274,31 @@ def start_booking_cleanup_incremental(
     sink: str,
     checkpoint: str,
     trigger: dict,
-    buckets: int = CLEAN_BUCKETS,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep the clean booking table current as booking files arrive.
 
     Every batch of repaired bookings is staged under ``sink/staged`` by hotel
-    bucket. The clean rows of each bucket the batch touches are then recomputed
-    from all staged rows of that bucket (gaps, invalid hotels, hotel details,
-    year) and replace that bucket's folder of ``sink/clean``, which is
-    partitioned by year inside each bucket. A hotel that turns invalid thus
-    has its earlier rows withdrawn, and a replayed batch rewrites the same
-    folders. ``hotels_source`` reads the hotel messages as they stand.
+    bucket. The clean rows of the buckets the batch touches are then recomputed
+    from all staged rows of these buckets (gaps, invalid hotels, hotel details,
+    year), in one job, and replace them in the bucketed table ``sink/clean``,
+    which is partitioned by year inside each bucket. A hotel that turns invalid
+    thus has its earlier rows withdrawn. ``hotels_source`` reads the hotel
+    messages as they stand.
     """
     staged_path = f"{sink.rstrip('/')}/staged"
     clean_path = f"{sink.rstrip('/')}/clean"
-    bucket = F.pmod(F.xxhash64("hotel_id"), F.lit(buckets)).cast("int")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = repaired_bookings(batch).withColumn("bucket", bucket)
-        write_batch(staged, staged_path, batch_id, partition_by=("bucket",))
-        touched = sorted(r.bucket for r in staged.select("bucket").distinct().collect())
-        hotels = hotels_by_id(hotels_source(spark))
-        every = spark.read.parquet(staged_path).where(F.col(BATCH_COL) <= batch_id)
-        for b in touched:
-            rows = every.where(F.col("bucket") == b).drop(BATCH_COL, "bucket")
-            invalid = find_invalid_hotels(rows)
-            kept = exclude_invalid_hotels(idle_days(rows), invalid)
-            clean = enrich_with_hotels(kept, hotels)
-            clean = clean.withColumn("year", year_label("check_in", clean.schema["check_in"].dataType))
-            clean.write.mode("overwrite").partitionBy("year").parquet(f"{clean_path}/bucket={b}")
+        staged = repaired_bookings(batch).withColumn(BUCKET_COL, bucket_of("hotel_id", buckets))
+        write_batch(staged, staged_path, batch_id, partition_by=(BUCKET_COL,))
+        every = spark.read.schema(StructType([*staged.schema, StructField(BATCH_COL, LongType())])).parquet(staged_path)
+        touched = touched_buckets(every.where(F.col(BATCH_COL) == batch_id))
+        rows = every.where((F.col(BATCH_COL) <= batch_id) & F.col(BUCKET_COL).isin(touched)).drop(BATCH_COL, BUCKET_COL)
+        kept = exclude_invalid_hotels(idle_days(rows), find_invalid_hotels(rows))
+        clean = enrich_with_hotels(kept, hotels_by_id(hotels_source(spark)))
+        clean = clean.withColumn("year", year_label("check_in", clean.schema["check_in"].dataType))
+        write_buckets(clean.withColumn(BUCKET_COL, bucket_of("hotel_id", buckets)), clean_path, batch_id, touched, partition_by=("year",))
 
     return _start(bookings_stream, checkpoint, trigger, update)

@@ -29,9 +29,9 @@ def test_streaming_job_once(spark, data_dir, tmp_path):
     shutil.copyfile(f"{folder}/bookings.parquet", f"{incoming}/part-0.parquet")
     cli.run(["invalid_hotels_stream", "--bookings", incoming, "--output", f"{tmp_path}/out",
              "--checkpoint", f"{tmp_path}/ck", "--once"], spark)
-    from staylens.streaming.tables import latest_version
+    from staylens.streaming.tables import current_buckets
 
-    got = rows_of(latest_version(spark, f"{tmp_path}/out/invalid").collect())
+    got = rows_of(current_buckets(spark, f"{tmp_path}/out/invalid").collect())
     assert diff_rows(got, rows_of(Q.find_invalid_hotels(spark, folder).collect())) is None
 
 

@@ -13,7 +13,7 @@ from staylens.operators.gaps import find_invalid_hotels
 from staylens.plans import cleanup, queries as Q, stays, streams, tables as T
 from staylens.sources.readers import AVRO_FORMAT, read_bookings_stream, read_topic_stream, read_weather_stream
 from staylens.streaming import jobs
-from staylens.streaming.tables import BATCH_COL, latest_per_key, latest_version
+from staylens.streaming.tables import BATCH_COL, current_buckets, latest_per_key, latest_version
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -55,7 +55,7 @@ def test_invalid_hotels_stream(spark, small, tmp_path):
     folder, sink = f"{tmp_path}/in", f"{tmp_path}/out"
     _feed(spark, jobs.start_invalid_hotels, lambda: read_bookings_stream(spark, folder), arrivals, folder, sink,
           f"{tmp_path}/ck")
-    _same(latest_version(spark, f"{sink}/invalid"), find_invalid_hotels(repaired_bookings(T.bookings(spark, small))))
+    _same(current_buckets(spark, f"{sink}/invalid"), find_invalid_hotels(repaired_bookings(T.bookings(spark, small))))
 
 
 def test_booking_cleanup_incremental(spark, small, tmp_path):
@@ -64,8 +64,25 @@ def test_booking_cleanup_incremental(spark, small, tmp_path):
     _feed(spark, jobs.start_booking_cleanup_incremental, lambda: read_bookings_stream(spark, folder), arrivals,
           folder, sink, f"{tmp_path}/ck", lambda s: T.hotel_topic(s, small))
     expected = cleanup.clean_bookings(T.bookings(spark, small), T.hotels(spark, small))
-    got = spark.read.parquet(f"{sink}/clean").drop("bucket").select(*expected.columns)
-    _same(got.withColumn("year", F.col("year").cast("string")), expected)
+    _same(current_buckets(spark, f"{sink}/clean").select(*expected.columns), expected)
+
+
+def test_a_batch_replaces_only_its_buckets(spark, small, tmp_path):
+    """After all bookings, a second file brings one valid hotel a gap that makes it invalid."""
+    bookings = T.bookings(spark, small)
+    clean = cleanup.clean_bookings(bookings, T.hotels(spark, small))
+    hotel, last = clean.groupBy("hotel_id").agg(F.max("check_in").cast("string")).orderBy("hotel_id").first()
+    dates = {c: F.date_add(F.lit(last).cast("date"), n).cast("string") for c, n in (("srch_ci", 10), ("srch_co", 11))}
+    raw = spark.read.parquet(f"{small}/bookings.parquet")
+    late = raw.where(F.col("hotel_id") == hotel).limit(1).withColumns(dates).select(raw.columns)
+    raw.coalesce(1).write.parquet(f"{tmp_path}/first")
+    late.coalesce(1).write.parquet(f"{tmp_path}/second")
+    folder, sink = f"{tmp_path}/in", f"{tmp_path}/out"
+    _feed(spark, jobs.start_booking_cleanup_incremental, lambda: read_bookings_stream(spark, folder), [f"{tmp_path}/first", f"{tmp_path}/second"],
+          folder, sink, f"{tmp_path}/ck", lambda s: T.hotel_topic(s, small))
+    versions = latest_version(spark, f"{sink}/clean/versions").first()["versions"]
+    assert sorted(versions.values())[-2:] == [0, 1]
+    _same(current_buckets(spark, f"{sink}/clean").select(*clean.columns), clean.where(F.col("hotel_id") != hotel))
 
 
 def test_booking_dedup_stream(spark, small, tmp_path):
@@ -145,7 +162,7 @@ def test_stay_report_stream(spark, small, tmp_path):
 def test_topic_streams(spark, small, tmp_path):
     for table, start, check in [
         ("hotel_topic", jobs.start_hotel_registry, lambda sink: _same(
-            latest_version(spark, sink).drop("partition", "offset"), Q.hotel_registry_upsert(spark, small))),
+            current_buckets(spark, sink).drop("partition", "offset"), Q.hotel_registry_upsert(spark, small))),
         ("hotel_topic", jobs.start_hotel_topic_decode, lambda sink: _same(
             spark.read.parquet(sink).drop("partition", "offset", "timestamp"), Q.decode_hotel_messages(spark, small))),
     ]:
