@@ -70,6 +70,18 @@ def test_sessions_of_late_searches(spark, tmp_path):
         assert {tuple(r) for r in current_sessions(spark, sink).collect()} == plain_sessions(done)
 
 
+def test_searches_and_repeats_count_however_late(spark, tmp_path):
+    # Made-up searches; the second file comes half a year late and repeats one of the first.
+    folder, sink = f"{tmp_path}/in", f"{tmp_path}/out"
+    first = [(1, "2016-01-01 10:00:00", 5), (1, "2016-09-01 10:00:00", 5)]
+    for name, rows in (("0", first), ("1", [(1, "2016-01-01 10:20:00", 6), first[0]])):
+        put(spark.createDataFrame(rows, "user_id long, date_time string, srch_destination_id int"), folder, name)
+        start_search_sessions(read_bookings_stream(spark, folder), sink, f"{tmp_path}/checkpoint", NOW).awaitTermination()
+    assert {tuple(r) for r in current_sessions(spark, sink).collect()} == {
+        (1, "2016-01-01 10:00:00", "2016-01-01 10:20:00", 2, 2), (1, "2016-09-01 10:00:00", "2016-09-01 10:00:00", 1, 1)
+    }
+
+
 def test_bookings_and_weather_in_turns(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "sf0.001")
     bookings = spark.read.parquet(f"{source}/bookings.parquet")
