@@ -296,8 +296,10 @@ def start_booking_cleanup_incremental(
         every = spark.read.schema(StructType([*staged.schema, StructField(BATCH_COL, LongType())])).parquet(staged_path)
         touched = touched_buckets(every.where(F.col(BATCH_COL) == batch_id))
         rows = every.where((F.col(BATCH_COL) <= batch_id) & F.col(BUCKET_COL).isin(touched)).drop(BATCH_COL, BUCKET_COL)
-        kept = exclude_invalid_hotels(idle_days(rows), find_invalid_hotels(rows))
-        clean = enrich_with_hotels(kept, hotels_by_id(hotels_source(spark)))
+        # Invalid hotels are left out of the details, so that their rows drop in the join with them. As the only join
+        # by hotel it can split a busy one, which a second join on the same shuffle would prevent.
+        valid = exclude_invalid_hotels(hotels_by_id(hotels_source(spark)), find_invalid_hotels(rows))
+        clean = enrich_with_hotels(idle_days(rows), valid)
         clean = clean.withColumn("year", year_label("check_in", clean.schema["check_in"].dataType))
         write_buckets(clean.withColumn(BUCKET_COL, bucket_of("hotel_id", buckets)), clean_path, batch_id, touched, partition_by=("year",))
 
