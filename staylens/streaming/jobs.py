@@ -213,6 +213,10 @@ def start_invalid_hotels(
     return _start(bookings_stream, checkpoint, trigger, update)
 
 
+# What the stay report needs of a booking.
+_STAY_COLUMNS = ("booking_id", "hotel_id", "check_in", "check_out", "children")
+
+
 def stay_counts(bookings: DataFrame) -> DataFrame:
     """Counts of report-eligible bookings per (hotel, stay class, children flag).
 
@@ -246,7 +250,7 @@ def start_stay_report(
     the report from all counts, hotels and readings so far. Bookings themselves
     are never read again.
     """
-    streams = {"booking": bookings_stream, "message": hotel_stream, "reading": weather_stream}
+    streams = {"booking": bookings_stream.select(*_STAY_COLUMNS), "message": hotel_stream, "reading": weather_stream}
     rows = None
     for name, stream in streams.items():
         side = stream.select(F.struct("*").alias(name))

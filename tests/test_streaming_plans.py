@@ -20,3 +20,9 @@ def test_cleanup_joins_bookings_with_hotels_once(spark, data_dir, monkeypatch):
     seen = recorded(monkeypatch, "exclude_invalid_hotels")
     assert streams.booking_cleanup_incremental(spark, os.path.join(data_dir, "sf0.001")).count()
     assert seen and all("booking_id" not in columns for columns in seen)
+
+
+def test_stay_report_carries_only_what_it_needs(spark, data_dir, monkeypatch):
+    seen = recorded(monkeypatch, "stay_counts")
+    assert streams.stay_statistics_incremental(spark, os.path.join(data_dir, "sf0.001")).count()
+    assert seen and all(set(columns) == {"booking_id", "hotel_id", "check_in", "check_out", "children"} for columns in seen)
