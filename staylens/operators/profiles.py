@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import stays as S
@@ -31,24 +31,25 @@ def duplicate_ids(bookings: DataFrame) -> DataFrame:
 def night_occupancy(repaired: DataFrame) -> DataFrame:
     """Occupied nights and guests per (hotel_id, night_date).
 
-    Rows are first reduced to distinct (hotel, check-in, check-out) stays with
-    their row and guest totals, so each stay pattern is expanded into nights
-    once, however many bookings share it.
+    A stay only adds its guests on check-in and takes them away on check-out.
+    Running totals over a hotel's dates then give every night in between, so
+    stays are never expanded into nights; a hotel has one row per calendar
+    date at most.
     """
-    guests = F.coalesce(F.col("srch_adults_cnt"), F.lit(0)) + F.coalesce(F.col("children"), F.lit(0))
-    stays = (
-        repaired.where(F.col("hotel_id").isNotNull())
-        .withColumn("nights", S.nights())
-        .where(F.col("nights") >= 1)
-        .groupBy("hotel_id", "check_in", "check_out")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(guests.cast("long")).alias("guests"))
-    )
-    nights = stays.select(
+    guests = (F.coalesce(F.col("srch_adults_cnt"), F.lit(0)) + F.coalesce(F.col("children"), F.lit(0))).cast("long")
+    one = F.lit(1).cast("long")
+    comes = F.struct(F.col("check_in").alias("date"), one.alias("nights"), guests.alias("guests"))
+    goes = F.struct(F.col("check_out").alias("date"), (-one).alias("nights"), (-guests).alias("guests"))
+    stays = repaired.where(F.col("hotel_id").isNotNull() & (S.nights() >= 1))
+    changes = stays.select("hotel_id", F.inline(F.array(comes, goes))).groupBy("hotel_id", "date")
+    in_order = Window.partitionBy("hotel_id").orderBy("date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = changes.agg(F.sum("nights").alias("nights"), F.sum("guests").alias("guests")).select(
         "hotel_id",
-        "rows",
-        "guests",
-        F.explode(F.sequence("check_in", F.date_sub("check_out", 1), F.expr("INTERVAL 1 DAY"))).alias("night_date"),
-    )
-    return nights.groupBy("hotel_id", "night_date").agg(
-        F.sum("rows").cast("long").alias("nights"), F.sum("guests").cast("long").alias("guests")
+        "date",
+        F.lead("date").over(in_order).alias("next"),
+        F.sum("nights").over(so_far).alias("nights"),
+        F.sum("guests").over(so_far).alias("guests"),
     )
+    nights = F.explode(F.sequence("date", F.date_sub("next", 1), F.expr("INTERVAL 1 DAY"))).alias("night_date")
+    return spans.where(F.col("nights") > 0).select("hotel_id", nights, "nights", "guests")

@@ -42,3 +42,10 @@ def test_stay_report_aggregates_before_joining(spark, data_dir):
     text = pre._jdf.queryExecution().optimizedPlan().toString()
     # The booking-side aggregate sits below the joins in the optimized plan.
     assert text.rfind("Aggregate") > text.find("Join")
+
+
+def test_occupancy_never_expands_stays_before_adding_up(spark, data_dir):
+    text = plan_text(Q.hotel_night_occupancy(spark, os.path.join(data_dir, "sf0.001")))
+    # The plan is printed from the last step to the first: nights come after all sums.
+    assert text.index("explode(sequence(") < text.index("Aggregate")
+    assert text.count("explode(sequence(") == 1 and "Aggregate" not in text[: text.index("explode(sequence(")]
