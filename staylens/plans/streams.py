@@ -29,14 +29,18 @@ def _topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_topic_stream(spark, dump_path=table_path(folder, name) + "*")
 
 
-def _run(spark: SparkSession, name: str, start, stream: DataFrame, *args) -> str:
+def _run(spark: SparkSession, name: str, start, stream: DataFrame, *args, stateful: bool = False) -> str:
     """Run a job to the end on a new checkpoint and return its sink folder.
 
-    A new checkpoint fixes the number of state partitions from
-    ``spark.sql.shuffle.partitions``; it is set to the cluster's default
-    parallelism while the query starts, then restored.
+    The new checkpoint of a ``stateful`` job fixes the number of state
+    partitions from ``spark.sql.shuffle.partitions``; it is set to the cluster's
+    default parallelism while the query starts, then restored. Other jobs keep
+    the session's number, so that their partitions don't grow with the tables.
     """
     base = shared_folder(spark, name)
+    if not stateful:
+        run_to_end(start(stream, *args, f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW))
+        return f"{base}/out"
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, 1)))
@@ -55,7 +59,7 @@ def hotel_topic_stream_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_topic_daily_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Daily per-cell weather means maintained from the weather topic."""
-    out = _run(spark, "weather-cells", jobs.start_weather_daily_cells, _topic(spark, folder, "weather_topic"))
+    out = _run(spark, "weather-cells", jobs.start_weather_daily_cells, _topic(spark, folder, "weather_topic"), stateful=True)
     return latest_per_key(spark.read.parquet(out), ["geohash", "weather_date"])
 
 
@@ -67,7 +71,7 @@ def hotel_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_search_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Searches per hotel and search day from the booking stream."""
-    out = _run(spark, "search-counts", jobs.start_daily_search_counts, _bookings(spark, folder))
+    out = _run(spark, "search-counts", jobs.start_daily_search_counts, _bookings(spark, folder), stateful=True)
     return latest_per_key(spark.read.parquet(out), ["hotel_id", "search_date"])
 
 
@@ -109,5 +113,5 @@ def guest_search_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each booking with the temperature on arrival, from the booking and weather streams."""
     registry = hotel_registry(T.hotel_topic(spark, folder))
-    out = _run(spark, "arrival-weather", arrivals.start_arrival_weather, _bookings(spark, folder), _topic(spark, folder, "weather_topic"), registry)
+    out = _run(spark, "arrival-weather", arrivals.start_arrival_weather, _bookings(spark, folder), _topic(spark, folder, "weather_topic"), registry, stateful=True)
     return arrivals.current_arrivals(spark, out)

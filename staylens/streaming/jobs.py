@@ -170,7 +170,8 @@ def start_booking_dedup(bookings_stream: DataFrame, sink: str, checkpoint: str,
         # A task reads its part of a file in order, so these ids order the rows of one part.
         with_id = batch.withColumn("_row", F.monotonically_increasing_id()).where(F.col("booking_id").isNotNull())
         first = Window.partitionBy("booking_id").orderBy("_file_time", "_file", "_block", "_row")
-        firsts = with_id.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+        # Dealt out first: otherwise whole parts of files are sorted before the shuffle.
+        firsts = with_id.repartition("booking_id").withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
         if path_exists(spark, sink):
             seen = spark.read.parquet(sink).where(F.col(BATCH_COL) < batch_id).select("booking_id")
             firsts = firsts.join(seen, "booking_id", "left_anti")

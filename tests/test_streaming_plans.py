@@ -16,6 +16,18 @@ def recorded(monkeypatch, name):
     return seen
 
 
+def test_jobs_without_state_keep_the_number_of_partitions(spark):
+    key, seen = "spark.sql.shuffle.partitions", []
+    query = SimpleNamespace(awaitTermination=lambda: None, exception=lambda: None)
+    before = spark.conf.get(key)
+    spark.conf.set(key, "31")
+    try:
+        streams._run(spark, "none", lambda *_: seen.append(spark.conf.get(key)) or query, None)
+    finally:
+        spark.conf.set(key, before)
+    assert seen == ["31"]
+
+
 def test_cleanup_joins_bookings_with_hotels_once(spark, data_dir, monkeypatch):
     seen = recorded(monkeypatch, "exclude_invalid_hotels")
     assert streams.booking_cleanup_incremental(spark, os.path.join(data_dir, "sf0.001")).count()
