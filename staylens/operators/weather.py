@@ -149,30 +149,60 @@ def interval_temperatures(intervals: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def monthly_cell_weather(daily: DataFrame) -> DataFrame:
+    """One row per cell and month: ``days``, its daily means with their dates, at most 31."""
+    date = F.try_to_date("weather_date", "yyyy-MM-dd")
+    known = daily.where(F.col("geohash").isNotNull() & (date_text(date) == F.col("weather_date")))
+    days = F.collect_list(F.struct(date.alias("date"), "temp_c", "temp_f")).alias("days")
+    return known.groupBy("geohash", F.trunc(date, "month").alias("month")).agg(days)
+
+
+def night_sums(stays: DataFrame, daily: DataFrame) -> DataFrame:
+    """Sums and counts of the daily means of each stay's cell over its nights, by month.
+
+    ``stays`` has geohash, check_in and check_out. Each row comes once for every
+    month it touches, numbered from 0 by ``part``, with sum_c, days_c, sum_f and
+    days_f; a mean is the sum of the sums over the sum of the counts. Nights never
+    become rows of their own, so hardly more rows are shuffled than there are stays.
+    Months count only inside the span of dates that have weather at all, so a
+    mistyped year of check-out does not generate centuries of them. A stay outside
+    that span comes once, with NULL as its ``part``.
+    """
+    date = F.try_to_date("weather_date", "yyyy-MM-dd")
+    span = daily.where(F.col("geohash").isNotNull()).select(F.struct(F.min(date).alias("lo"), F.max(date).alias("hi"))).scalar()
+    first = F.greatest(F.col("check_in"), span["lo"])
+    last = F.least(F.date_sub(F.col("check_out"), 1), span["hi"])
+    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+    parts = stays.select("*", F.posexplode_outer(F.when(span["lo"].isNotNull() & (first <= last), months)).alias("part", "month"))
+    stayed = F.filter("days", lambda d: (d["date"] >= F.col("check_in")) & (d["date"] < F.col("check_out")))
+    found = parts.join(monthly_cell_weather(daily), ["geohash", "month"], "left").withColumn("_nights", stayed)
+    sums = {}
+    for unit in ("c", "f"):
+        temps = F.filter(F.col(f"_nights.temp_{unit}"), lambda t: t.isNotNull())
+        sums[f"sum_{unit}"] = F.aggregate(temps, F.lit(0.0), lambda total, t: total + t)
+        sums[f"days_{unit}"] = F.when(F.col("_nights").isNotNull(), F.size(temps))
+    return found.select(*stays.columns, "part", *[c.alias(name) for name, c in sums.items()])
+
+
 def mean_stay_temperature_by_dates(enriched: DataFrame, daily: DataFrame) -> DataFrame:
     """Per booking: nights and the mean of its cell's daily means over the nights it stayed.
 
-    Copies of one booking count once (distinct intervals per id).
+    Copies of one booking count once (distinct intervals per id). They meet in one
+    shuffle by id, which serves both the distinct intervals and their sums.
     """
     stays = _stays(enriched).select("booking_id", "nights", "geohash", "check_in", "check_out")
-    per_copy = stays.groupBy("booking_id", "geohash", "check_in", "check_out").agg(F.min("nights").alias("nights"))
-    intervals = per_copy.select("geohash", "check_in", "check_out").distinct()
-    temps = interval_temperatures(intervals, daily)
-    joined = per_copy.join(temps, ["geohash", "check_in", "check_out"], "left")
-    agg = joined.groupBy("booking_id").agg(
-        F.min("nights").alias("nights"),
-        F.count(F.lit(1)).alias("_copies"),
-        F.min("temp_c").alias("_one_c"),
-        F.min("temp_f").alias("_one_f"),
-        F.sum("sum_c").alias("_sum_c"),
-        F.sum("days_c").alias("_n_c"),
-        F.sum("sum_f").alias("_sum_f"),
-        F.sum("days_f").alias("_n_f"),
+    found = night_sums(stays, daily).repartition("booking_id")
+    sums = ("sum_c", "days_c", "sum_f", "days_f")
+    distinct = found.groupBy("booking_id", "geohash", "check_in", "check_out", "part").agg(
+        F.min("nights").alias("nights"), *[F.min(c).alias(c) for c in sums]
+    )
+    agg = distinct.groupBy("booking_id").agg(F.min("nights").alias("nights"), *[F.sum(c).alias(c) for c in sums])
+    return agg.select(
+        "booking_id",
+        "nights",
+        F.try_divide("sum_c", "days_c").alias("temp_c"),
+        F.try_divide("sum_f", "days_f").alias("temp_f"),
     )
-    single = F.col("_copies") == 1
-    temp_c = F.when(single, F.col("_one_c")).otherwise(F.try_divide(F.col("_sum_c"), F.col("_n_c")))
-    temp_f = F.when(single, F.col("_one_f")).otherwise(F.try_divide(F.col("_sum_f"), F.col("_n_f")))
-    return agg.select("booking_id", "nights", temp_c.alias("temp_c"), temp_f.alias("temp_f"))
 
 
 def is_warm(temp_c="temp_c", above: float = WARM_ABOVE_C, decimals: int = WARM_DECIMALS):
