@@ -117,38 +117,6 @@ def date_text(d) -> F.Column:
     return F.date_format(d, "yyyy-MM-dd")
 
 
-def interval_temperatures(intervals: DataFrame, daily: DataFrame) -> DataFrame:
-    """Mean daily temperature of each distinct (geohash, check_in, check_out) interval.
-
-    Each night from check-in up to check-out that has a daily mean for the
-    cell counts once. Nights are generated only inside the span of dates that
-    have weather at all (a scalar bound), so a mistyped year of check-out does
-    not generate centuries of nights. Bookings are reduced to distinct
-    intervals before expanding, so a busy hotel expands each stay pattern once.
-    """
-    wd = daily.where(F.col("geohash").isNotNull() & F.col("weather_date").isNotNull())
-    date = F.try_to_date("weather_date", "yyyy-MM-dd")
-    span = wd.select(F.struct(F.min(date).alias("lo"), F.max(date).alias("hi"))).scalar()
-    first = F.greatest(F.col("check_in"), span["lo"])
-    last = F.least(F.date_sub(F.col("check_out"), 1), span["hi"])
-    nights = intervals.select(
-        "geohash",
-        "check_in",
-        "check_out",
-        F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 DAY")))).alias("night"),
-    ).withColumn("weather_date", date_text("night"))
-    weather = wd.select("geohash", "weather_date", "temp_c", "temp_f")
-    joined = nights.join(weather, ["geohash", "weather_date"], "inner")
-    return joined.groupBy("geohash", "check_in", "check_out").agg(
-        F.sum("temp_c").alias("sum_c"),
-        F.count("temp_c").alias("days_c"),
-        F.sum("temp_f").alias("sum_f"),
-        F.count("temp_f").alias("days_f"),
-        F.avg("temp_c").alias("temp_c"),
-        F.avg("temp_f").alias("temp_f"),
-    )
-
-
 def monthly_cell_weather(daily: DataFrame) -> DataFrame:
     """One row per cell and month: ``days``, its daily means with their dates, at most 31."""
     date = F.try_to_date("weather_date", "yyyy-MM-dd")

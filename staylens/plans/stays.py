@@ -15,8 +15,8 @@ temperature table is bounded by the 32**4 precision-4 cells and is broadcast.
 
 With ``match="stay_dates"`` a booking's temperature comes only from the
 nights it stayed. Bookings are then reduced to distinct
-(hotel, check-in, check-out, children flag) rows, and nights are expanded
-once per distinct (cell, check-in, check-out) interval.
+(hotel, check-in, check-out, children flag) rows, and each of these meets the
+weather of its cell once for every month it touches.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from staylens.functions import stays as S
 from staylens.operators.bookings import repaired_bookings
 from staylens.operators.reports import stay_report_columns, stay_type_summary
-from staylens.operators.weather import cell_mean_temperature, daily_cell_weather, interval_temperatures, is_warm
+from staylens.operators.weather import cell_mean_temperature, daily_cell_weather, is_warm, night_sums
 from staylens.sources.sinks import write_report_csv
 
 MATCH_MODES = ("cell", "stay_dates")
@@ -64,9 +64,12 @@ def warm_stay_counts(bookings: DataFrame, hotels: DataFrame, readings: DataFrame
         "hotel_id", "check_in", "check_out", S.with_children("children").alias("with_children")
     ).agg(F.count(F.lit(1)).alias("rows"))
     located = pre.join(hotel_cells, "hotel_id", "inner").where(F.col("geohash").isNotNull())
-    intervals = located.select("geohash", "check_in", "check_out").distinct()
-    temps = interval_temperatures(intervals, daily).where(is_warm("temp_c")).select("geohash", "check_in", "check_out")
-    warm = located.join(temps, ["geohash", "check_in", "check_out"], "inner")
+    # Equal stays in one cell have the same mean, so hotels and messages that share a name can be counted together.
+    found = night_sums(located, daily).groupBy("hotel_name", "geohash", "check_in", "check_out", "with_children").agg(
+        F.sum(F.when(F.col("part") == 0, F.col("rows"))).alias("rows"),
+        F.try_divide(F.sum("sum_c"), F.sum("days_c")).alias("temp_c"),
+    )
+    warm = found.where(is_warm("temp_c"))
     return warm.select(
         "hotel_name",
         S.stay_type(S.nights()).alias("stay_type"),

@@ -51,3 +51,8 @@ def steps(df) -> str:
 def test_bookings_meet_weather_by_month(spark, data_dir):
     text = steps(Q.mean_stay_temperature_by_dates(spark, os.path.join(data_dir, "sf0.001")))
     assert "interval '1' month" in text and "interval '1' day" not in text
+
+
+def test_stay_report_meets_weather_by_month(spark, data_dir):
+    text = steps(Q.stay_statistics_by_dates(spark, os.path.join(data_dir, "sf0.001")))
+    assert "interval '1' month" in text and "interval '1' day" not in text
