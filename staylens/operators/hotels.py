@@ -16,11 +16,11 @@ def enrich_with_hotels(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Inner join of bookings to hotel messages on the integer hotel id.
 
     ``hotels`` is :func:`hotels_by_id` output. A hotel published twice doubles
-    its bookings; bookings without a matching message drop. The join is left to
-    the adaptive planner: a small hotel side is broadcast, otherwise both sides
-    are shuffled and a hot hotel's partition is split by the skew-join rule.
+    its bookings; bookings without a matching message drop. Each task keeps its
+    share of the hotels in a hash table and lets the bookings pass by, so that
+    a busy hotel's bookings are never held or sorted in memory.
     """
-    details = hotels.select("hotel_id", *HOTEL_DETAIL_COLUMNS)
+    details = hotels.select("hotel_id", *HOTEL_DETAIL_COLUMNS).hint("shuffle_hash")
     return bookings.join(details, "hotel_id", "inner").select(*bookings.columns, *HOTEL_DETAIL_COLUMNS)
 
 

@@ -49,3 +49,8 @@ def test_occupancy_never_expands_stays_before_adding_up(spark, data_dir):
     # The plan is printed from the last step to the first: nights come after all sums.
     assert text.index("explode(sequence(") < text.index("Aggregate")
     assert text.count("explode(sequence(") == 1 and "Aggregate" not in text[: text.index("explode(sequence(")]
+
+
+def test_bookings_are_not_sorted_to_join_hotels(spark, data_dir):
+    text = plan_text(Q.enrich_with_hotels(spark, os.path.join(data_dir, "sf0.001")))
+    assert "ShuffledHashJoin" in text and "Sort" not in text.replace("SortAggregate", "")
