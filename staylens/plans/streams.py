@@ -45,9 +45,10 @@ def _run(spark: SparkSession, name: str, start, stream: DataFrame, *args, statef
     before = spark.conf.get(key)
     spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, 1)))
     try:
-        run_to_end(start(stream, *args, f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW))
+        query = start(stream, *args, f"{base}/out", f"{base}/checkpoint", AVAILABLE_NOW)
     finally:
         spark.conf.set(key, before)
+    run_to_end(query)
     return f"{base}/out"
 
 

@@ -1,7 +1,10 @@
 """Bookings with the temperature on arrival, while bookings and weather messages both keep arriving.
 
 Both streams run in one query, which drops repeats within the lateness allowed
-and hands each batch over with rows of both sides. The sink holds three tables:
+and hands each batch over with rows of both sides, which are saved in ``rows``.
+Streams plan without adaptive execution and in as many partitions as their
+state has, so the session that started the stream does the joins: it takes more
+partitions and splits those of busy hotels. The sink holds three more tables:
 ``bookings`` with the cell and date of each arrival, ``weather`` with sums for
 each cell and date, and ``arrivals``, a changelog with a row for each booking
 whose weather is known. A new booking meets the weather so far; new weather
@@ -20,7 +23,7 @@ from staylens.functions.dates import search_time
 from staylens.operators.bookings import repaired_bookings
 from staylens.session import path_exists
 from staylens.sources.messages import decode_weather_messages
-from staylens.streaming.tables import BATCH_COL, latest_per_key, write_batch
+from staylens.streaming.tables import BATCH_COL, batch_path, write_batch
 
 # How late rows may arrive and still count: 60 days, and one more as the watermark itself is too late.
 # A reading's day adds another one to messages about it.
@@ -62,37 +65,40 @@ def start_arrival_weather(
 ) -> StreamingQuery:
     """Keep the arrivals in ``sink`` current; :func:`current_arrivals` reads them.
 
-    ``registry`` gives the cell of each hotel as it stands when a booking arrives.
+    ``registry`` gives the cell of each hotel as it stands when a booking arrives; its session does the joins.
     """
-    rows = _booking_rows(bookings_stream).unionByName(_weather_rows(weather_stream), allowMissingColumns=True)
-    cells = registry.select("hotel_id", "geohash").where(F.col("geohash").isNotNull())
+    both = _booking_rows(bookings_stream).unionByName(_weather_rows(weather_stream), allowMissingColumns=True)
+    # Hotels and weather are kept in hash tables, which spares sorting the bookings.
+    cells = registry.select("hotel_id", "geohash").where(F.col("geohash").isNotNull()).hint("shuffle_hash")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        write_batch(batch, f"{sink}/rows", batch_id)
+        rows = registry.sparkSession.read.schema(batch.schema).parquet(batch_path(f"{sink}/rows", batch_id))
         month = F.substring("date", 1, 7).alias("month")
-        bookings = batch.where(F.col("check_in").isNotNull()).drop("geohash", "temp_c").join(cells, "hotel_id")
+        bookings = rows.where(F.col("check_in").isNotNull()).drop("geohash", "temp_c").join(cells, "hotel_id")
         bookings = bookings.select("booking_id", "hotel_id", "check_in", *_CELL, F.monotonically_increasing_id().alias("row"), month)
-        weather = batch.where(F.col("temp_c").isNotNull()).groupBy(*_CELL, month).agg(F.sum("temp_c").alias("total"), F.count(F.lit(1)).alias("readings"))
+        weather = rows.where(F.col("temp_c").isNotNull()).groupBy(*_CELL, month).agg(F.sum("temp_c").alias("total"), F.count(F.lit(1)).alias("readings"))
         for table, name in ((bookings, "bookings"), (weather, "weather")):
-            write_batch(table, f"{sink}/{name}", batch_id, partition_by=("month",))
+            write_batch(table.hint("rebalance", "month"), f"{sink}/{name}", batch_id, partition_by=("month",))
         # Months are few: the calendar bounds them.
-        months = [r.month for r in batch.select(month).distinct().collect()]
-        batch.unpersist()
+        months = [r.month for r in rows.select(month).distinct().collect()]
         booked = _written(bookings, f"{sink}/bookings", batch_id, months)
         known = _written(weather, f"{sink}/weather", batch_id, months)
         changed = known.where(F.col(BATCH_COL) == batch_id).select(*_CELL, F.lit(True).alias("changed")).distinct()
         means = known.groupBy(*_CELL).agg((F.sum("total") / F.sum("readings")).alias("temp_c")).join(changed, _CELL, "left")
         # Of earlier bookings, only those with new weather change.
-        found = booked.join(means, _CELL).where((F.col(BATCH_COL) == batch_id) | F.col("changed"))
+        found = booked.join(means.hint("shuffle_hash"), _CELL).where((F.col(BATCH_COL) == batch_id) | F.col("changed"))
         found = found.select(F.col(BATCH_COL).alias("arrived"), "row", "booking_id", "hotel_id", "check_in", "geohash", "temp_c")
         write_batch(found, f"{sink}/arrivals", batch_id)
 
-    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update).trigger(**trigger).start()
+    return both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update).trigger(**trigger).start()
 
 
 def current_arrivals(spark: SparkSession, sink: str) -> DataFrame:
     """(booking_id, hotel_id, check_in, geohash, temp_c): every booking whose weather on arrival is known."""
     if not path_exists(spark, f"{sink}/arrivals"):
         return spark.createDataFrame([], "booking_id long, hotel_id long, check_in date, geohash string, temp_c double")
-    latest = latest_per_key(spark.read.parquet(f"{sink}/arrivals"), ["arrived", "row"])
-    return latest.select("booking_id", "hotel_id", "check_in", "geohash", "temp_c")
+    # Only the temperature of a booking changes; picking it alone needs no sorting.
+    columns = ["booking_id", "hotel_id", "check_in", "geohash"]
+    latest = spark.read.parquet(f"{sink}/arrivals").groupBy("arrived", "row", *columns).agg(F.max_by("temp_c", BATCH_COL).alias("temp_c"))
+    return latest.select(*columns, "temp_c")

@@ -6,7 +6,7 @@ import os
 from types import SimpleNamespace
 
 from staylens.plans import streams
-from staylens.streaming import jobs
+from staylens.streaming import arrivals, jobs
 
 
 def recorded(monkeypatch, name):
@@ -38,3 +38,17 @@ def test_stay_report_carries_only_what_it_needs(spark, data_dir, monkeypatch):
     seen = recorded(monkeypatch, "stay_counts")
     assert streams.stay_statistics_incremental(spark, os.path.join(data_dir, "sf0.001")).count()
     assert seen and all(set(columns) == {"booking_id", "hotel_id", "check_in", "check_out", "children"} for columns in seen)
+
+
+def test_arrivals_are_joined_adaptively(spark, data_dir, monkeypatch):
+    seen, write = {}, arrivals.write_batch
+
+    def recording(table, path, *more, **options):
+        conf = table.sparkSession.conf
+        seen[path.rpartition("/")[2]] = (conf.get("spark.sql.adaptive.enabled"), conf.get("spark.sql.shuffle.partitions"))
+        write(table, path, *more, **options)
+
+    monkeypatch.setattr(arrivals, "write_batch", recording)
+    assert streams.arrival_weather_stream(spark, os.path.join(data_dir, "sf0.001")).count()
+    expected = ("true", spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {name: seen[name] for name in ("bookings", "weather", "arrivals")} == dict.fromkeys(("bookings", "weather", "arrivals"), expected)
