@@ -118,10 +118,13 @@ def date_text(d) -> F.Column:
 
 
 def monthly_cell_weather(daily: DataFrame) -> DataFrame:
-    """One row per cell and month: ``days``, its daily means with their dates, at most 31."""
+    """One row per cell and month: ``days``, its daily means with their dates, at most 31.
+
+    They are in order of date, so that sums over them are the same in every run.
+    """
     date = F.try_to_date("weather_date", "yyyy-MM-dd")
     known = daily.where(F.col("geohash").isNotNull() & (date_text(date) == F.col("weather_date")))
-    days = F.collect_list(F.struct(date.alias("date"), "temp_c", "temp_f")).alias("days")
+    days = F.array_sort(F.collect_list(F.struct(date.alias("date"), "temp_c", "temp_f"))).alias("days")
     return known.groupBy("geohash", F.trunc(date, "month").alias("month")).agg(days)
 
 
