@@ -100,7 +100,8 @@ def identifier(dictionaries: dict[str, bytes]) -> Callable[..., Column]:
         columns = zip(*found, strict=True) if found else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["lang", "score", "margin"])
 
-    return identify
+    # Otherwise a filter on the result would compress every text a second time, in Python workers of its own.
+    return identify.asNondeterministic()
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:

@@ -209,11 +209,15 @@ def _shingles(texts: Column) -> Column:
     return made(texts)
 
 
-def _classified(docs: DataFrame) -> DataFrame:
-    """Adds ``_text_key`` and ``_class``, which has the columns that ``near_duplicates`` adds."""
+def _with_text_key(docs: DataFrame) -> DataFrame:
+    """Adds ``_text_key``, which is null for texts without words."""
     has_words = F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]")
-    all_docs = docs.withColumn("_text_key", F.when(has_words, F.md5("text")))
-    docs = all_docs.select("doc_id", "text", F.col("_text_key").alias("text_key"))
+    return docs.withColumn("_text_key", F.when(has_words, F.md5("text")))
+
+
+def _text_classes(docs: DataFrame) -> DataFrame:
+    """(text_key, class_id, n_links, n_copies, _is_first) of each different text with words; ``_is_first`` holds for one text of each class."""
+    docs = docs.select("doc_id", "text", F.col("_text_key").alias("text_key"))
     texts = docs.where("text_key is not null").select("doc_id", "text_key", _sketches(F.col("text")).alias("sketch"))
     texts = texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
     texts = saved_table(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
@@ -239,23 +243,13 @@ def _classified(docs: DataFrame) -> DataFrame:
     links = compared.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     found = texts.drop("sketch").join(classes, "node", "left").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
-    found = found.join(first, "component").select(
+    return found.join(first, "component").select(
         "text_key",
         F.col("first.doc_id").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.col("copies").alias("n_copies"),
         (F.col("first.node") == F.col("node")).alias("_is_first"),
     )
-    none = F.col("_text_key").isNull()
-    result = F.struct(
-        F.when(none, F.col("doc_id")).otherwise(F.col("_found.class_id")).alias("class_id"),
-        F.coalesce("_found.n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("_found.n_copies", F.lit(1)).alias("n_copies"),
-        (none | (F.col("_found._is_first") & F.col("doc_id").eqNullSafe(F.col("_found.class_id")))).alias("is_first"),
-    )
-    found = found.select(F.col("text_key").alias("_found_key"), F.struct("class_id", "n_links", "n_copies", "_is_first").alias("_found"))
-    joined = all_docs.join(found, F.col("_text_key") == F.col("_found_key"), "left")
-    return joined.withColumn("_class", result).drop("_found_key", "_found")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -269,15 +263,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     is repeated, for all its repetitions. Texts without words are linked to nothing and are
     their own class. Columns of these names are replaced, all others stay.
     """
-    found = _classified(docs)
-    return found.withColumns({c: F.col(f"_class.{c}") for c in ("class_id", "n_links", "n_copies", "is_first")}).drop("_class", "_text_key")
+    docs = _with_text_key(docs)
+    found = _text_classes(docs).select(F.col("text_key").alias("_found_key"), F.struct("class_id", "n_links", "n_copies", "_is_first").alias("_found"))
+    none = F.col("_text_key").isNull()
+    result = F.struct(
+        F.when(none, F.col("doc_id")).otherwise(F.col("_found.class_id")).alias("class_id"),
+        F.coalesce("_found.n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("_found.n_copies", F.lit(1)).alias("n_copies"),
+        (none | (F.col("_found._is_first") & F.col("doc_id").eqNullSafe(F.col("_found.class_id")))).alias("is_first"),
+    )
+    found = docs.join(found, F.col("_text_key") == F.col("_found_key"), "left").withColumn("_class", result)
+    found = found.withColumns({c: F.col(f"_class.{c}") for c in ("class_id", "n_links", "n_copies", "is_first")})
+    return found.drop("_class", "_text_key", "_found_key", "_found")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, with the columns it came with."""
-    first = _classified(docs).where("_class.is_first")
-    repeated = first.where("_class.n_copies > 1").dropDuplicates(["_text_key"])
-    return first.where("_class.n_copies = 1").unionByName(repeated).select(docs.columns)
+    """One document of each class, with the columns it came with.
+
+    Whole documents are shuffled once, by text and id: the merge join leaves
+    them where repetitions of a document can be dropped.
+    """
+    keyed = _with_text_key(docs)
+    row_key = lambda text_key, doc_id: F.concat_ws(":", text_key, F.col(doc_id).cast("string")).alias("_row_key")
+    first = _text_classes(keyed).where("_is_first").select(row_key("text_key", "class_id"))
+    with_words = keyed.where("_text_key is not null").select("*", row_key("_text_key", "doc_id"))
+    kept = with_words.join(first.hint("merge"), "_row_key", "left_semi").dropDuplicates(["_row_key"])
+    return kept.select(docs.columns).unionByName(keyed.where("_text_key is null").select(docs.columns))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

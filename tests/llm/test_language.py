@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from staylens.llm import language as L
 
 
@@ -44,3 +46,10 @@ def test_nothing_learned(spark):
     docs = spark.createDataFrame([("one",)], "text string")
     assert L.train_dictionaries(docs.withColumn("lang", docs.text).limit(0)) == {}
     assert [(r.lang_pred, r.rejected) for r in L.identify_languages(docs, {}).collect()] == [("und", True)]
+
+
+def test_a_filter_does_not_repeat_the_work(spark, capsys):
+    docs = spark.createDataFrame([("some words",)], "text string")
+    found = L.identify_languages(docs, {"de": b"einige worte", "en": b"some words"})
+    found.where(~F.col("rejected")).select("text", "lang_pred").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

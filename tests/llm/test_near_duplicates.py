@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -62,6 +63,20 @@ def test_one_document_of_each_class_stays(spark):
     assert [r.text for r in kept if r.doc_id == 5] == [text]
 
 
+def test_documents_are_shuffled_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one"), (1, "one"), (2, "two")], "doc_id long, text string")
+    N.without_near_duplicates(docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("text#" in re.sub(r"\w+_text#", "", columns) for columns in shuffled) == 1
+
+
+def test_one_of_repeated_documents_stays(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(None, text, 1), (None, text, 2), (None, "other words", 3), (None, "other words", 4), (6, "other words", 5), (6, "other words", 6)]
+    kept = N.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, row int")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("other words", 6), (text, None)]
+
+
 def test_null_ids_are_compared(spark):
     one, two = (" ".join(f"{c}{i}" for i in range(80)) for c in "ab")
     rows = [(None, one), (None, one + " more"), (None, two), (4, two + " more"), (3, two + " less")]
